@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import EVENT, POOLED_CATEGORIES, ROW_KEY, SERIES, SERIES_CATEGORIES
 from shelfcast.feature_names import target_encoding_name
-from shelfcast.functions.values import as_text, stacked
+from shelfcast.functions.values import as_text, quoted, stacked
 
 # A category's own mean gets half the weight at this many rows; the second number sets how
 # gradually the weight rises (Micci-Barreca, 2001).
@@ -17,6 +17,8 @@ SMOOTHING = 10
 
 MAX_CATEGORIES = 5_000
 
+Entries = dict[str, list[Row]]
+
 
 def shrunk_mean(n: Column, mean: Column, prior: Column) -> Column:
     """A category's mean pulled toward the overall mean, the more so the fewer rows it has."""
@@ -58,7 +60,7 @@ def fit_target_encoder(days: DataFrame, variables: Sequence[str]) -> DataFrame:
     return means.withColumn("value", F.coalesce(value, "prior"))
 
 
-def _entries(encoder: DataFrame, variables: Sequence[str]) -> dict[str, list[Row]]:
+def _entries(encoder: DataFrame, variables: Sequence[str]) -> Entries:
     """Each variable's entries in category order. They become columns, so their number is checked."""
     entries = encoder.where(F.isnotnull("category")).limit(MAX_CATEGORIES + 1).collect()
     if len(entries) > MAX_CATEGORIES:
@@ -67,6 +69,19 @@ def _entries(encoder: DataFrame, variables: Sequence[str]) -> dict[str, list[Row
     return {name: [entry for entry in entries if entry.variable == name] for name in variables}
 
 
+def _literal_array(values: Sequence, kind: str) -> Column:
+    return F.lit(list(values)).cast(f"array<{kind}>")
+
+
+def _add_slots(rows: DataFrame, entries: Entries) -> DataFrame:
+    """Look each row's categories up once: ``_<variable>`` counts from 1 and is 0 if unseen."""
+    slots = {}
+    for variable, text in as_text(entries).items():
+        known = _literal_array([entry.category for entry in entries[variable]], "string")
+        slots[f"_{variable}"] = F.coalesce(F.array_position(known, text).cast("int"), F.lit(0))
+    return rows.withColumns(slots)
+
+
 def _free_column_name(feature: str, taken: set[str]) -> str:
     plain = name = re.sub(r"\W", "_", feature)
     suffix = 1
@@ -77,60 +92,68 @@ def _free_column_name(feature: str, taken: set[str]) -> str:
     return name
 
 
-def add_indicators(rows: DataFrame, vocabulary: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column per category; an unseen category leaves all of its variable's at 0.
-
-    Column names cannot differ in case alone and are awkward with dots or blanks, so they are
-    simplified. The exact ``<variable>_<category>`` is kept as metadata for ``feature_columns``.
-    """
-    taken = {name.casefold() for name in rows.columns}
-    text = as_text(variables)
+def _indicators(entries: Entries, other_columns: Sequence[str]) -> list[Column]:
+    taken = {name.casefold() for name in other_columns}
     indicators = []
-    for variable, entries in _entries(vocabulary, variables).items():
-        for entry in entries:
+    for variable, own in entries.items():
+        for slot, entry in enumerate(own, start=1):
             feature = f"{variable}_{entry.category}"
-            indicator = text[variable].eqNullSafe(entry.category).cast("int")
             name = _free_column_name(feature, taken)
+            indicator = F.expr(f"int({quoted('_' + variable)} = {slot})")
             indicators.append(indicator.alias(name, metadata={"feature": feature}))
-    return rows.select("*", *indicators)
+    return indicators
 
 
-def one_hot_digits(categories: Column, value: Column) -> Column:
-    """One digit per entry of the array ``categories``: 1 for ``value``, else 0."""
-    at = F.array_position(categories, value).cast("int")
-    zeros = F.repeat(F.lit("0"), F.size(categories))
-    return F.when(at > 0, F.overlay(zeros, F.lit("1"), at)).otherwise(zeros)
+def _target_encodings(entries: Entries) -> list[Column]:
+    encodings = []
+    for variable, own in entries.items():
+        by_slot = [own[0].prior if own else None, *(entry.value for entry in own)]
+        value = F.get(_literal_array(by_slot, "double"), f"_{variable}")
+        encodings.append(value.alias(target_encoding_name(variable)))
+    return encodings
 
 
-def add_one_hot_code(rows: DataFrame, vocabulary: DataFrame, variables: Sequence[str]) -> DataFrame:
-    """Add all indicators as the digit string ``one_hot``, and the number of unseen categories."""
-    text = as_text(variables)
-    digits = [
-        one_hot_digits(F.lit([e.category for e in entries]).cast("array<string>"), text[variable])
-        for variable, entries in _entries(vocabulary, variables).items()
-    ]
-    n_seen = F.length(F.replace("one_hot", F.lit("0")))
-    coded = rows.withColumn("one_hot", F.concat(*digits))
-    return coded.withColumn("n_unseen", len(variables) - n_seen)
+def add_indicators(rows: DataFrame, vocabulary: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Add a 0/1 column per category; an unseen category leaves all of its variable's at 0.
 
+    Column names cannot differ in case alone and are awkward with dots or blanks, so they are
+    simplified. The exact ``<variable>_<category>`` is kept as metadata for ``feature_columns``.
+    """
+    entries = _entries(vocabulary, variables)
+    return _add_slots(rows, entries).select(*rows.columns, *_indicators(entries, rows.columns))
 
-def add_target_encodings(rows: DataFrame, encoder: DataFrame, variables: Sequence[str]) -> DataFrame:
+
+def add_target_encodings(
+    rows: DataFrame, encoder: DataFrame, variables: Sequence[str]
+) -> DataFrame:
     """Add ``<variable>_te`` columns; an unseen category gets the prior."""
-    text = as_text(variables)
-    columns = {}
-    for variable, entries in _entries(encoder, variables).items():
-        known = [F.when(text[variable] == entry.category, entry.value) for entry in entries]
-        prior = F.lit(entries[0].prior if entries else None).cast("double")
-        columns[target_encoding_name(variable)] = F.coalesce(*known, prior)
-    return rows.withColumns(columns)
+    entries = _entries(encoder, variables)
+    return _add_slots(rows, entries).select(*rows.columns, *_target_encodings(entries))
 
 
 def encode_matrix(
     matrix: DataFrame, encoder: DataFrame, variables: Sequence[str] = tuple(POOLED_CATEGORIES)
 ) -> DataFrame:
-    """Replace the categories of a feature matrix by both their indicators and target encodings."""
-    encoded = add_target_encodings(matrix, encoder, variables)
-    return add_indicators(encoded, encoder, variables).drop(*variables)
+    """Replace the categories of a feature matrix by both their target encodings and indicators."""
+    entries = _entries(encoder, variables)
+    kept = [name for name in matrix.columns if name not in variables]
+    indicators = _indicators(entries, [*kept, *map(target_encoding_name, variables)])
+    return _add_slots(matrix, entries).select(*kept, *_target_encodings(entries), *indicators)
+
+
+def _one_hot_digits(slot: Column, n_categories: Column) -> Column:
+    zeros = F.repeat(F.lit("0"), n_categories)
+    return F.when(slot > 0, F.overlay(zeros, F.lit("1"), slot.cast("int"))).otherwise(zeros)
+
+
+def add_one_hot_code(rows: DataFrame, vocabulary: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """Add all indicators as the digit string ``one_hot``, and the number of unseen categories."""
+    entries = _entries(vocabulary, variables)
+    digits = [_one_hot_digits(F.col(f"_{name}"), F.lit(len(own))) for name, own in entries.items()]
+    n_unseen = sum((F.col(f"_{name}") == 0).cast("int") for name in variables)
+    return _add_slots(rows, entries).select(
+        *rows.columns, F.concat(*digits).alias("one_hot"), n_unseen.alias("n_unseen")
+    )
 
 
 def feature_columns(matrix: DataFrame) -> dict[str, str]:
@@ -192,5 +215,6 @@ def apply_series_encoders(days: DataFrame, encoders: DataFrame) -> DataFrame:
         )
         for name, category in as_text(SERIES_CATEGORIES).items()
     }
-    columns["event_one_hot"] = one_hot_digits(F.col("events"), F.col(EVENT))
+    event_slot = F.array_position("events", F.col(EVENT))
+    columns["event_one_hot"] = _one_hot_digits(event_slot, F.size("events"))
     return days.join(lookups, SERIES).withColumns(columns).drop("base", "events")

@@ -27,22 +27,30 @@ def distinct_days(panel: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 
 def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the row that is greatest by ``order``; rows that tie must be copies.
+    """For each whole key the row that is greatest by ``order``; rows that tie must be copies.
 
     This is an aggregation rather than a window, so a key with very many rows is reduced before
     the shuffle.
     """
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    winners = [F.max_by(name, rank).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*winners).select(*rows.columns)
-
-
-def spread(rows: DataFrame, key: Sequence[str] = tuple(SERIES)) -> DataFrame:
+    others = [name for name in rows.columns if name not in key]
+    groups = rows.where(all_present(key)).groupBy(*key)
+    if len(order) == 1:
+        # Plain columns keep the aggregation hash-based.
+        winners = groups.agg(*(F.max_by(name, order[0]).alias(name) for name in others))
+    else:
+        winner = F.max_by(F.struct(*others), F.struct(*order)).alias("winner")
+        winners = groups.agg(winner).select(*key, "winner.*")
+    return winners.select(*rows.columns)
+
+
+def spread(
+    rows: DataFrame, key: Sequence[str] = tuple(SERIES), tasks_per_core: int = TASKS_PER_CORE
+) -> DataFrame:
     """Deal whole groups out to enough tasks for work that costs far more than its bytes suggest."""
     spark = rows.sparkSession
     n_tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
-        TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        tasks_per_core * spark.sparkContext.defaultParallelism,
     )
     return rows.repartition(n_tasks, *key)
 

@@ -33,6 +33,18 @@ def pack_series(days: DataFrame, fields: Sequence[str], within: Sequence[str] =
     return days.groupBy(*within, *SERIES).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
 
+def _around_origins(series: DataFrame, horizon: int) -> DataFrame:
+    """Cut away the days that no forecast reads."""
+    skipped = F.col("skipped")
+    length = F.greatest(F.array_max("origins") + horizon - skipped, F.lit(0))
+    trimmed = {
+        "days": F.slice("days", skipped + 1, length),
+        "origins": F.transform("origins", lambda origin: origin - skipped),
+    }
+    unread = F.greatest(F.array_min("origins") - WARM_UP, F.lit(0))
+    return series.withColumn("skipped", unread).withColumns(trimmed).drop("skipped")
+
+
 def forecast_from_origins(
     series: DataFrame, models: DataFrame, origins: Column, horizon: int
 ) -> DataFrame:
@@ -45,7 +57,7 @@ def forecast_from_origins(
     key = [name for name in series.columns if name != "days"]
     # The store grows with the series and unpacks to many times its file size: never broadcast it.
     trees = models.select(*SERIES, "base", "encodings", "nodes").hint("merge")
-    ready = series.withColumn("origins", origins).join(trees, SERIES)
+    ready = _around_origins(series.withColumn("origins", origins), horizon).join(trees, SERIES)
 
     def forecast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +88,6 @@ def forecast_recursive(
 ) -> DataFrame:
     """Take each series' first 15 rows as history and forecast the ``horizon`` rows after them."""
     series = pack_series(cleaned, DAY_FIELDS, within)
-    series = series.withColumn("days", F.slice("days", 1, WARM_UP + horizon))
     steps = forecast_from_origins(series, models, F.array(F.lit(WARM_UP)), horizon)
     return steps.select(*within, *ROW_KEY, "step", "sales", "prediction")
 

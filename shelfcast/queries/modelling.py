@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import selection, training
 from shelfcast.operators.cleaning import clean_panel
-from shelfcast.operators.features import feature_matrix
 from shelfcast.operators.rows import temporal_split
 from shelfcast.plans import forecasting, research, retraining
 from shelfcast.queries.features import encoded_matrix
@@ -42,7 +41,7 @@ def compare_selectors(spark: SparkSession, folder: str) -> DataFrame:
 def select_features_per_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' own candidate features ranked by mutual information in the training period."""
     history, _ = temporal_split(load(spark, folder, HISTORY), TRAINING_END)
-    data = training.training_set(feature_matrix(clean_panel(history)))
+    data = training.training_set(materialize(clean_panel(history)))
     return training.rank_series_features(data.rows, data.recipes)
 
 

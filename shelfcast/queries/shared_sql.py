@@ -4,21 +4,23 @@ The statements are written for clarity, share no code with the Spark jobs, and s
 They expect each table as a view under its own name.
 """
 
-STORED_ROWS = "SELECT * REPLACE (nullif(sell_price, 'nan'::DOUBLE) AS sell_price) FROM daily_panel"
+_PRICE = "if(isnan(sell_price), NULL, sell_price) AS sell_price"
+
+STORED_ROWS = f"SELECT * REPLACE ({_PRICE}) FROM daily_panel"
 DAYS = f"SELECT DISTINCT * FROM ({STORED_ROWS})"
 
 BY_DATE = "PARTITION BY store_id, item_id ORDER BY date"
 CUTOFF = "DATE '2015-11-30'"
 
-WEEKLY_PRICES = """
-SELECT store_id, item_id, wm_yr_wk, nullif(sell_price, 'nan'::DOUBLE) AS sell_price
+WEEKLY_PRICES = f"""
+SELECT store_id, item_id, wm_yr_wk, {_PRICE}
 FROM sell_prices
 WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND wm_yr_wk IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY store_id, item_id, wm_yr_wk ORDER BY "index" DESC) = 1
 """
 
-WINNING_REPORTS = """
-SELECT store_id, item_id, date, report_id, sales, nullif(sell_price, 'nan'::DOUBLE) AS sell_price
+WINNING_REPORTS = f"""
+SELECT store_id, item_id, date, report_id, sales, {_PRICE}
 FROM sales_feed
 WHERE store_id IS NOT NULL AND item_id IS NOT NULL AND date IS NOT NULL AND sales IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY store_id, item_id, date ORDER BY report_id DESC) = 1

@@ -1,24 +1,36 @@
-"""A Spark session configured for the library's jobs."""
+"""Spark settings for the library's jobs."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "shelfcast",
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every expression slows down plans with hundreds of columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These change how fast a job runs, never what it returns.
+TUNING = {
+    # Fusing a stage over the 80 columns of a feature matrix yields a method too long for the JVM
+    # to compile; a plain scan then takes ten times as long.
+    "spark.sql.codegen.maxFields": "40",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A panel row takes about six bytes of Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # Recording a call site for every expression slows down plans with hundreds of columns.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those ``TUNING`` settings that the session has not chosen for itself."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` override the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session; ``settings`` take precedence over the library's."""
+    builder = SparkSession.builder.appName("shelfcast")
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

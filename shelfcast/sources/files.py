@@ -30,6 +30,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many entries of a folder match a pattern such as ``*.json``, without fetching them."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return 0
+    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

@@ -30,9 +30,8 @@ class RevisedTable:
 
     def revision(self) -> int:
         """The number of the latest revision, or -1 before the first."""
-        names = files.list_names(self.spark, f"{self.path}/revisions")
-        numbers = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        return max(numbers, default=-1)
+        index = self._index()
+        return -1 if index is None else index["revision"]
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
@@ -70,12 +69,16 @@ class RevisedTable:
             return
         folder = f"data/{revision}-{uuid.uuid4().hex}"
         by_period = rows.withColumn("period", self._period())
+        if self.date_column is not None:
+            # A few full files per period, rather than a sliver from every task.
+            by_period = by_period.hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(f"{self.path}/{folder}")
 
         periods = self._index()["periods"] if latest >= 0 else {}
         periods.update(self._periods_in(folder))
-        index = json.dumps({"schema": rows.schema.jsonValue(), "periods": periods})
-        files.publish_text(self.spark, f"{self.path}/revisions", f"{revision}.json", index)
+        index = {"revision": revision, "schema": rows.schema.jsonValue(), "periods": periods}
+        name = f"{self._n_indexes() + 1}.json"
+        files.publish_text(self.spark, f"{self.path}/index", name, json.dumps(index))
 
     def unused_folders(self) -> list[str]:
         """Folders that later revisions have replaced, for a retention policy to expire."""
@@ -104,8 +107,10 @@ class RevisedTable:
             if name.startswith("period=")
         }
 
+    def _n_indexes(self) -> int:
+        return files.count_files(self.spark, f"{self.path}/index", "*.json")
+
     def _index(self) -> dict | None:
-        latest = self.revision()
-        if latest < 0:
-            return None
-        return json.loads(files.read_text(self.spark, f"{self.path}/revisions/{latest}.json"))
+        if latest := self._n_indexes():
+            return json.loads(files.read_text(self.spark, f"{self.path}/index/{latest}.json"))
+        return None

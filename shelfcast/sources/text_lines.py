@@ -1,5 +1,6 @@
 """Text files as numbered lines."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +10,8 @@ from shelfcast.sources.files import full_uri
 from shelfcast.sources.parquet import expecting
 from shelfcast.workspace import materialize
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_lines(spark: SparkSession, location: str, files: Sequence[str] | None = None) -> DataFrame:
     """One ``(file_name, line_no, line)`` row per line of a file or of all files below a folder.
@@ -17,8 +20,9 @@ def read_lines(spark: SparkSession, location: str, files: Sequence[str] | None =
     count from 1. A large file is still read by many tasks: each numbers its own block, and the
     sizes of the blocks before it are added afterwards.
     """
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in ([location] if files is None else files)]
     with expecting(location):
-        text = spark.read.text(location if files is None else list(files), recursiveFileLookup=True)
+        text = spark.read.text(paths, recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     path = F.regexp_replace(path, "^([^:]+):///", "$1:/")
     below_folder = F.substr(path, F.lit(len(full_uri(spark, location)) + 2))
