@@ -74,7 +74,7 @@ class RevisedTable:
             by_period = by_period.hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(f"{self.path}/{folder}")
 
-        periods = self._index()["periods"] if latest >= 0 else {}
+        periods = self._index()["periods"] if latest >= 0 and self.date_column else {}
         periods.update(self._periods_in(folder))
         index = {"revision": revision, "schema": rows.schema.jsonValue(), "periods": periods}
         name = f"{self._n_indexes() + 1}.json"
