@@ -1,4 +1,4 @@
-"""The command line. Each command is a job function, and its options are that function's parameters."""
+"""The command line. Each command is a job function, whose parameters are its options."""
 
 import argparse
 import inspect
@@ -9,10 +9,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfcast.plans import forecasting, ingest, research, retraining
+from shelfcast.plans import encoders, forecasting, ingest, research, retraining
 from shelfcast.queries.catalog import ANALYSES, analyse
 from shelfcast.session import build_session
 from shelfcast.streaming import watch
+from shelfcast.workspace import scratch_scope
 
 COMMANDS = {
     "database-totals": ingest.database_totals,
@@ -25,6 +26,8 @@ COMMANDS = {
     "preselect": research.preselect_stage,
     "research": research.run_stages,
     "try-models": research.try_models,
+    "fit-encoders": encoders.fit_encoders,
+    "apply-encoders": encoders.apply_encoders,
     "retrain": retraining.retrain,
     "train-missing": retraining.train_missing,
     "train-holdout": retraining.train_with_holdout,
@@ -54,14 +57,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
         if kind in _PARSERS:
-            required = parameter.default is parameter.empty
+            default = parameter.default
+            required = default is parameter.empty
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=_PARSERS[kind],
                 required=required,
                 default=argparse.SUPPRESS,
                 metavar="YYYY-MM-DD" if kind is date else None,
-                help=None if required or parameter.default is None else f"default: {parameter.default}",
+                help=None if required or default is None else f"default: {default}",
             )
 
 
@@ -86,8 +90,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfcast").setLevel(logging.INFO)
-    result = COMMANDS[command](build_session(), **options)
-    if isinstance(result, DataFrame):
-        result.show(truncate=40)
-    else:
-        print("Done:", ", ".join(result) or "nothing was left to do")
+    spark = build_session()
+    with scratch_scope(spark):
+        result = COMMANDS[command](spark, **options)
+        if isinstance(result, DataFrame):
+            result.show(truncate=40)
+        else:
+            print("Done:", ", ".join(result) or "nothing was left to do")

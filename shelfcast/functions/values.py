@@ -50,6 +50,11 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def double_array(columns: Iterable[str]) -> Column:
+    """Many numeric columns as one array, which reaches Python twice as fast as they would."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
+
+
 def as_text(columns: Iterable[str]) -> dict[str, Column]:
     """Each column as a category: its text, or its number written without padding."""
     return {name: F.col(quoted(name)).cast("string") for name in columns}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FIRST_EVENT, NO_EVENT, SECOND_EVENT, SERIES
+from shelfcast.operators.distribution import join_to_series
 from shelfcast.operators.rows import as_categories, distinct_days
 from shelfcast.sources.schemas import MODEL_INPUT
 
@@ -45,7 +46,7 @@ def fill_prices(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     series_key = [*within, *SERIES]
     usual = usual_prices(price_counts(days, within), within)
     unpriced = days.where(F.isnull("sell_price")).select(*series_key).distinct()
-    fills = unpriced.join(usual, [*within, "item_id"])
+    fills = join_to_series(unpriced, usual, [*within, "item_id"])
     return (
         days.join(fills, series_key, "left")
         .withColumn("sell_price", F.coalesce("sell_price", "usual_price"))

@@ -31,16 +31,19 @@ def _categories(variables: Sequence[str]) -> Column:
 
 
 def _category_sales(days: DataFrame, variables: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Rows and sales per category. Rows are first reduced to the combinations that occur."""
     return (
-        days.select(*within, "sales", _categories(variables))
-        .groupBy(*within, "variable", "category")
+        days.groupBy(*within, *variables)
         .agg(F.count("sales").alias("n"), F.sum("sales").alias("total"))
+        .select(*within, "n", "total", _categories(variables))
+        .groupBy(*within, "variable", "category")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
 
 
 def fit_vocabulary(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
     """The categories that occur in each variable."""
-    return rows.select(_categories(variables)).distinct()
+    return rows.select(*variables).distinct().select(_categories(variables)).distinct()
 
 
 def fit_target_encoder(days: DataFrame, variables: Sequence[str]) -> DataFrame:
@@ -61,7 +64,7 @@ def fit_target_encoder(days: DataFrame, variables: Sequence[str]) -> DataFrame:
 
 
 def _entries(encoder: DataFrame, variables: Sequence[str]) -> Entries:
-    """Each variable's entries in category order. They become columns, so their number is checked."""
+    """Each variable's entries in category order. They become columns, so there must be few."""
     entries = encoder.where(F.isnotnull("category")).limit(MAX_CATEGORIES + 1).collect()
     if len(entries) > MAX_CATEGORIES:
         raise ValueError(f"More than {MAX_CATEGORIES} categories are too many to encode as columns")
@@ -171,7 +174,7 @@ def fit_series_encoders(days: DataFrame) -> DataFrame:
     ``base`` is its mean sales, ``encodings`` the shrunk means of its months and weekdays, and
     ``events`` its sorted event vocabulary. The calendar bounds both arrays.
     """
-    sold = days.where(F.isnotnull("sales"))
+    sold = days.where(F.isnotnull("sales")).repartition(*SERIES)
     is_event = F.col("variable") == EVENT
     n_rows = F.sum(F.when(is_event, F.col("n")))
     tally = F.struct("variable", "category", "n", "total")

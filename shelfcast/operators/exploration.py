@@ -34,9 +34,11 @@ def mean_sales_by(days: DataFrame, category: str) -> DataFrame:
 def _category_means(days: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
     return (
         days.where(F.isnotnull("sales"))
-        .select("item_id", "sales", stacked(as_text(columns), name, value))
-        .groupBy("item_id", name, value)
+        .groupBy("item_id", *columns)
         .agg(F.count("*").alias("n_rows"), F.sum("sales").alias("total"))
+        .select("item_id", "n_rows", "total", stacked(as_text(columns), name, value))
+        .groupBy("item_id", name, value)
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
         .withColumn("mean_sales", F.col("total") / F.col("n_rows"))
     )
 

@@ -51,7 +51,7 @@ def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
     # Coming out of a generator, the split is computed once and not again for every later check.
     split = data.withColumn("fields", F.explode(F.array(_split_fields("line", separator))))
     text = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(MODEL_INPUT)}
-    typed = split.withColumns({name: _typed(text[name], kind) for name, kind in MODEL_INPUT.items()})
+    typed = {name: _typed(text[name], kind) for name, kind in MODEL_INPUT.items()}
 
     faults = {
         "stray quote": F.array_join("fields", separator) != F.col("line"),
@@ -64,7 +64,7 @@ def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
         **{f"missing {name}": F.isnull(name) for name in ROW_KEY},
     }
     reason = F.coalesce(*(F.when(applies, fault) for fault, applies in faults.items()))
-    return typed.withColumn("reason", reason).drop("fields")
+    return split.withColumns(typed).withColumn("reason", reason).drop("fields")
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
@@ -78,6 +78,6 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def clean_lines(good: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Cleaned model input: the last line for each series and date wins, separately per ``within``."""
+    """Cleaned model input, separately per ``within``; the last line for a series and date wins."""
     winners = latest_by(good, [*within, *ROW_KEY], LINE_KEY)
     return fill_events(fill_prices(winners.select(*within, *MODEL_INPUT), within))

@@ -45,7 +45,9 @@ def running_totals(
     )
 
 
-def rank_by(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+def rank_by(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
     """Add a ``ranking`` from 0. Each group must be a short list, such as features or candidates."""
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("ranking", place - 1)

@@ -12,8 +12,6 @@ from shelfcast.columns import ROW_KEY, SERIES
 from shelfcast.functions.values import all_present, as_text
 from shelfcast.functions.windows import recency
 
-TASKS_PER_CORE = 4
-
 
 def distinct_days(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per series and date, with the key and ``columns`` (by default all others).
@@ -22,7 +20,8 @@ def distinct_days(panel: DataFrame, columns: Sequence[str] | None = None) -> Dat
     stored a billion times costs the shuffle one row per task. A row without a whole key belongs to
     no series and is left out.
     """
-    others = [name for name in (panel.columns if columns is None else columns) if name not in ROW_KEY]
+    wanted = panel.columns if columns is None else columns
+    others = [name for name in wanted if name not in ROW_KEY]
     return panel.where(all_present(ROW_KEY)).select(*ROW_KEY, *others).distinct()
 
 
@@ -43,18 +42,6 @@ def latest_by(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return winners.select(*rows.columns)
 
 
-def spread(
-    rows: DataFrame, key: Sequence[str] = tuple(SERIES), tasks_per_core: int = TASKS_PER_CORE
-) -> DataFrame:
-    """Deal whole groups out to enough tasks for work that costs far more than its bytes suggest."""
-    spark = rows.sparkSession
-    n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        tasks_per_core * spark.sparkContext.defaultParallelism,
-    )
-    return rows.repartition(n_tasks, *key)
-
-
 def filter_series(
     rows: DataFrame, store_id: str | None = None, item_id: str | None = None
 ) -> DataFrame:
@@ -65,13 +52,18 @@ def filter_series(
     return rows
 
 
+def in_period(rows: DataFrame, after: date | None = None, until: date | None = None) -> DataFrame:
+    """The rows dated later than ``after`` and no later than ``until``; either may be left open."""
+    if after is not None:
+        rows = rows.where(F.col("date") > after)
+    return rows if until is None else rows.where(F.col("date") <= until)
+
+
 def temporal_split(
     rows: DataFrame, cutoff: date, end: date | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Training rows up to and including ``cutoff``, and validation rows from there to ``end``."""
-    if end is not None:
-        rows = rows.where(F.col("date") <= end)
-    return rows.where(F.col("date") <= cutoff), rows.where(F.col("date") > cutoff)
+    return in_period(rows, until=cutoff), in_period(rows, after=cutoff, until=end)
 
 
 def _earliest_date(rows: DataFrame) -> Column:

@@ -18,6 +18,7 @@ from shelfcast.functions import errors
 from shelfcast.functions.values import whole_units
 from shelfcast.kernels.recursion import forecast_batch
 from shelfcast.operators.cleaning import fill_events
+from shelfcast.operators.distribution import broadcast_if_small
 from shelfcast.operators.rows import keep_earliest_day
 from shelfcast.workspace import materialize
 
@@ -106,14 +107,15 @@ def forecast_following_day(series: DataFrame, calendar: DataFrame, models: DataF
     attributes = [*SERIES_CATEGORIES, EVENT]
 
     def day(when: Column, sales: Column, price: Column) -> Column:
-        return F.struct(when.alias("date"), sales.alias("sales"), price.alias("sell_price"), *attributes)
+        figures = [when.alias("date"), sales.alias("sales"), price.alias("sell_price")]
+        return F.struct(*figures, *attributes)
 
     # Only the forecast day's calendar attributes are ever read, so the history simply shares them.
     history = F.transform(recent_days(), lambda past: day(past.date, past.sales, past.sell_price))
     following = day(F.col("date"), F.lit(None).cast("long"), F.lit(None).cast("double"))
     extended = (
         series.withColumn("date", F.date_add(_last_date(), 1))
-        .join(fill_events(calendar.select("date", *attributes)), "date")
+        .join(broadcast_if_small(fill_events(calendar.select("date", *attributes))), "date")
         .withColumn("days", F.concat(history, F.array(following)))
         .select(*series.columns)
     )

@@ -7,6 +7,7 @@ from shelfcast.columns import SERIES
 from shelfcast.feature_names import STOCK_BREAK_LENGTHS
 from shelfcast.functions.values import series_label
 from shelfcast.functions.windows import along_series, run_id
+from shelfcast.operators.distribution import join_to_series
 from shelfcast.operators.rows import filter_series
 from shelfcast.workspace import materialize
 
@@ -55,15 +56,12 @@ def product_lifetimes(panel: DataFrame) -> DataFrame:
     )
     stores = series.groupBy("store_id").agg(first.alias("store_first"), last.alias("store_last"))
     items = series.groupBy("item_id").agg(first.alias("item_first"))
-    return (
-        series.join(stores, "store_id")
-        .join(items, "item_id")
-        .select(
-            *series.columns,
-            F.datediff("first_sale", "store_first").alias("days_after_store"),
-            F.datediff("first_sale", "item_first").alias("days_after_item"),
-            F.datediff("store_last", "last_sale").alias("days_silent"),
-        )
+    compared = join_to_series(join_to_series(series, stores, ["store_id"]), items, ["item_id"])
+    return compared.select(
+        *series.columns,
+        F.datediff("first_sale", "store_first").alias("days_after_store"),
+        F.datediff("first_sale", "item_first").alias("days_after_item"),
+        F.datediff("store_last", "last_sale").alias("days_silent"),
     )
 
 

@@ -18,6 +18,7 @@ from shelfcast.operators.rows import (
     align_columns,
     append_all,
     filter_series,
+    in_period,
     rows_with_features,
     split_by_type,
     temporal_split,
@@ -78,7 +79,7 @@ def research_matrix(cleaned: DataFrame, fit_until: date | None = None) -> DataFr
     The encoders learn from the rows up to ``fit_until``, or from all of them.
     """
     matrix = materialize(feature_matrix(cleaned.select(*RESEARCH_INPUT)))
-    fitting = matrix if fit_until is None else temporal_split(matrix, fit_until)[0]
+    fitting = in_period(matrix, until=fit_until)
     return encode_matrix(matrix, fit_target_encoder(fitting, POOLED_CATEGORIES))
 
 
@@ -91,11 +92,12 @@ def feature_stage(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
 def save_selection(
     encoded: DataFrame, output: str, keep: int | None = None, selector: str = "mutual_information"
 ) -> DataFrame:
-    """Rank a matrix's features, write the chosen ones as ``x`` and sales as ``y``; return the ranks."""
+    """Write a matrix's chosen features as ``x`` and its sales as ``y``; return the ranking."""
     if selector not in selection.SELECTORS:
-        raise ValueError(f"Unknown selector {selector}; choose from {', '.join(selection.SELECTORS)}")
+        raise ValueError(f"Unknown selector {selector}; choose from {list(selection.SELECTORS)}")
     rank = selection.SELECTORS[selector]
-    ranking = write_table(rank(encoded) if keep is None else rank(encoded, keep), f"{output}/ranking")
+    ranked = rank(encoded) if keep is None else rank(encoded, keep)
+    ranking = write_table(ranked, f"{output}/ranking")
     chosen = selection.selected_columns(encoded, ranking)
     tables = {"x": encoded.select(*ROW_KEY, *chosen), "y": encoded.select(*ROW_KEY, "sales")}
     write_tables(tables, output)
@@ -150,9 +152,9 @@ def stage_overview(spark: SparkSession, output: str) -> DataFrame:
 
 
 def model_each_series(rows: DataFrame, folds: Folds = RESEARCH_FOLDS) -> DataFrame:
-    """Cross-validate and fit every series on the same feature columns; show its last fitted days."""
+    """Cross-validate and fit every series on the same features; show its last fitted days."""
     features = list(feature_columns(rows).values())
-    recipes = training.shared_recipes(rows, features, min_rows=folds.n_test_rows + 1)
+    rows, recipes = training.with_shared_features(rows, features, min_rows=folds.n_test_rows + 1)
     errors = training.cross_validate(rows, recipes, folds).drop("candidate")
     return training.fitted_values(rows, recipes, SHOWN_DAYS).join(errors, SERIES)
 
@@ -165,8 +167,9 @@ def try_models(
     item_id: str | None = None,
 ) -> DataFrame:
     """Model the saved ``x`` and ``y`` tables per series, or for one store and item."""
-    x, y = (filter_series(read_table(spark, path), store_id, item_id) for path in (features, target))
-    return model_each_series(materialize(align_columns(x, rows_with_features(y, x))))
+    x = filter_series(read_table(spark, features), store_id, item_id)
+    y = filter_series(read_table(spark, target), store_id, item_id)
+    return model_each_series(align_columns(x, rows_with_features(y, x)))
 
 
 def pooled_holdout(

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import EVENT, POOLED_CATEGORIES, ROW_KEY, SERIES_CATEGORIES
+from shelfcast.columns import POOLED_CATEGORIES
 from shelfcast.feature_names import PRICE_LAGS, SALES_LAGS
 from shelfcast.functions.values import series_label
 from shelfcast.operators import encoding, features, folds
 from shelfcast.operators.cleaning import clean_panel, fill_events, fill_prices
 from shelfcast.operators.rows import distinct_days, temporal_split
+from shelfcast.plans.encoders import apply_encoders, fit_encoders
 from shelfcast.plans.research import research_matrix
 from shelfcast.queries.periods import TRAINING_END
-from shelfcast.sources.inputs import load
+from shelfcast.sources.inputs import load, table_path
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.schemas import RESEARCH_INPUT
 from shelfcast.workspace import scratch_path
@@ -72,10 +73,9 @@ def target_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     """The validation days under each series' own encoders, saved from its training period."""
-    categories = [*SERIES_CATEGORIES, EVENT]
-    training, validation = temporal_split(_days(spark, folder, "sales", *categories), TRAINING_END)
-    encoders = write_table(encoding.fit_series_encoders(training), scratch_path(spark, "encoders"))
-    return encoding.apply_series_encoders(validation.drop("sales"), encoders).drop(*categories)
+    panel, saved = table_path(folder, "daily_panel"), scratch_path(spark, "encoders")
+    fit_encoders(spark, panel, saved, cutoff=TRAINING_END)
+    return apply_encoders(spark, panel, saved, after=TRAINING_END)
 
 
 def time_series_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from shelfcast.queries.shared_sql import (
 
 
 def _scored_days(cleaned: str, condition: str = "true") -> str:
-    return scored(f"SELECT * FROM ({with_history(cleaned)}) WHERE sales IS NOT NULL AND {condition}")
+    rows = with_history(cleaned)
+    return scored(f"SELECT * FROM ({rows}) WHERE sales IS NOT NULL AND {condition}")
 
 
 _PERCENTAGE_ERROR = "abs(sales - prediction) / greatest(abs(sales), pow(2, -52))"

@@ -26,7 +26,8 @@ def _dated_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """How often each of ten kinds of fault occurs in the raw tables."""
-    return raw_tables.validate_raw_tables(*(load(spark, folder, name) for name in ingest.RAW_TABLES))
+    tables = [load(spark, folder, name) for name in ingest.RAW_TABLES]
+    return raw_tables.validate_raw_tables(*tables)
 
 
 def unpivot_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,8 @@ def join_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Daily sales with their week's shelf price, as for a source that is long rather than wide."""
-    priced = raw_tables.join_prices(join_calendar(spark, folder), load(spark, folder, "sell_prices"))
+    prices = load(spark, folder, "sell_prices")
+    priced = raw_tables.join_prices(join_calendar(spark, folder), prices)
     return priced.select(*SERIES, "d", "sales", "wm_yr_wk", "sell_price")
 
 

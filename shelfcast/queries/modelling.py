@@ -22,7 +22,7 @@ def preselect_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recursive_feature_elimination(spark: SparkSession, folder: str) -> DataFrame:
-    """The half of the research features that survives repeated refitting, and when the rest went."""
+    """The half of the research features that survives refitting, and when the others went."""
     return selection.eliminate_features(encoded_matrix(spark, folder, HISTORY)).drop("ranking")
 
 
@@ -34,7 +34,8 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
 def compare_selectors(spark: SparkSession, folder: str) -> DataFrame:
     """The choices of all three selectors on one matrix, and how far they agree."""
     matrix = materialize(encoded_matrix(spark, folder, HISTORY))
-    rankings = run_together(spark, *(partial(rank, matrix) for rank in selection.SELECTORS.values()))
+    selectors = [partial(rank, matrix) for rank in selection.SELECTORS.values()]
+    rankings = run_together(spark, *selectors)
     return selection.compare_selections(dict(zip(selection.SELECTORS, rankings)))
 
 

@@ -1,4 +1,4 @@
-"""The dates that the ready-made analyses assume: three years of history, the last month held out."""
+"""The dates that the ready-made analyses assume: the history's last month is held out."""
 
 from datetime import date
 

@@ -55,7 +55,8 @@ def days_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def missing_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The last year's days without training rows, and whether they were held out or lost."""
     training, validation = rows.temporal_split(_panel(spark, folder), TRAINING_END)
-    missing = profiling.missing_dates(training, VALIDATION_END.replace(month=1, day=1), VALIDATION_END)
+    new_year = VALIDATION_END.replace(month=1, day=1)
+    missing = profiling.missing_dates(training, new_year, VALIDATION_END)
     held_out = validation.select("date", F.lit(True).alias("in_validation")).distinct()
     return missing.join(held_out, "date", "left").fillna(False)
 

@@ -18,7 +18,7 @@ TUNING = {
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A panel row takes about six bytes of Parquet, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

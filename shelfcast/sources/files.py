@@ -1,6 +1,8 @@
-"""Small marker files on whichever file system a path belongs to."""
+"""Folders and small marker files on whichever file system a path belongs to."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,7 +37,20 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return 0
-    return len(file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return len(file_system.listStatus(location, matching))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new, random name below ``parent`` and remove that folder afterwards."""
+    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

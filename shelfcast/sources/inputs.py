@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import schemas
+from shelfcast.sources import files, schemas
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.sqlite import list_tables, read_database_table
@@ -46,5 +46,6 @@ def read_history(
 ) -> DataFrame:
     """Read daily rows: comma-separated if the file or folder ends in ``.csv``, else Parquet."""
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        return read_csv(spark, path, schema)
+        # A folder written by Spark has many files, so it stays parallel even with line breaks.
+        return read_csv(spark, path, schema, multiline=files.exists(spark, f"{path}/_SUCCESS"))
     return read_table(spark, path, schema)

@@ -69,9 +69,6 @@ class RevisedTable:
             return
         folder = f"data/{revision}-{uuid.uuid4().hex}"
         by_period = rows.withColumn("period", self._period())
-        if self.date_column is not None:
-            # A few full files per period, rather than a sliver from every task.
-            by_period = by_period.hint("rebalance", "period")
         by_period.write.partitionBy("period").parquet(f"{self.path}/{folder}")
 
         periods = self._index()["periods"] if latest >= 0 and self.date_column else {}

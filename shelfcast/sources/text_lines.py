@@ -20,7 +20,8 @@ def read_lines(spark: SparkSession, location: str, files: Sequence[str] | None =
     count from 1. A large file is still read by many tasks: each numbers its own block, and the
     sizes of the blocks before it are added afterwards.
     """
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in ([location] if files is None else files)]
+    wanted = [location] if files is None else files
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in wanted]
     with expecting(location):
         text = spark.read.text(paths, recursiveFileLookup=True)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

@@ -1,12 +1,13 @@
 """Forecasts and their errors, kept current as reports, forecasts and input files arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_KEY, SERIES
 from shelfcast.functions import errors
 from shelfcast.operators import input_lines, scoring
 from shelfcast.operators.cleaning import price_counts, usual_prices
+from shelfcast.operators.distribution import join_to_series
 from shelfcast.operators.forecast_log import match_forecasts, newest_forecasts, usable_forecasts
 from shelfcast.operators.sales_reports import REPORTED, winning_reports
 from shelfcast.plans.ingest import accept_lines
@@ -58,10 +59,12 @@ class NextDayForecasts(ReportJob):
     def _model_inputs(self) -> DataFrame:
         counts = self.prices.read().groupBy("item_id", "sell_price")
         usual = usual_prices(counts.agg(F.sum("n_rows").alias("n_rows")))
-        filled = F.transform(
-            "days", lambda day: day.withField("sell_price", F.coalesce(day.sell_price, "usual_price"))
-        )
-        series = self.recent.read().join(usual, "item_id").select(*SERIES, filled.alias("days"))
+
+        def filled(day: Column) -> Column:
+            return day.withField("sell_price", F.coalesce(day["sell_price"], "usual_price"))
+
+        series = join_to_series(self.recent.read(), usual, ["item_id"])
+        series = series.select(*SERIES, F.transform("days", filled).alias("days"))
         return series.withColumn("input_digest", F.sha2(F.to_json("days"), 256))
 
     def _refreshed(self, inputs: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs by location. Each works off what has arrived, or with ``every`` keeps going."""
+"""The streaming jobs by location. Each works off what has arrived or, with ``every``, goes on."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -130,7 +130,8 @@ def _tree(pick, tree, node=1):
         return [{"tree": tree, "node": node, "value": pick.randint(-400, 400) / 256}]
     calendar_features = ["month_te", "wday_te", "weekday_te", "event_name_1_No_event"]
     events = [f"event_name_1_{name}" for name in EVENTS]
-    feature = pick.choice(pick.choice([HISTORY_FEATURES, HISTORY_FEATURES, calendar_features, events]))
+    family = pick.choice([HISTORY_FEATURES, HISTORY_FEATURES, calendar_features, events])
+    feature = pick.choice(family)
     is_flag = feature.startswith(("event", "stock"))
     threshold = 0.0 if is_flag else pick.choice([0.0, 1.5, 3.0, 13 / 3])
     split = {"tree": tree, "node": node, "feature": feature, "threshold": threshold}
@@ -164,7 +165,8 @@ def _input_lines(pick, calendar):
     header = ";".join(schemas.MODEL_INPUT)
     good = "2015-11-01;X;Y;;11;1.5;7;Sunday;3"
     # Deliberately corrupted lines, made up for the test.
-    broken = ["", " ", header, good + ";", good[:-2], good.replace(";", ","), '"', good + "x" * 9000]
+    broken = ["", " ", header, good + ";", good[:-2], good.replace(";", ","), '"']
+    broken += [good + "x" * 9000]
     broken += [good.replace("11-01", text) for text in ("02-30", "1-01", "11-01 ", "11-01T0")]
     broken += [good.replace("1.5", text) for text in ("1,5", "1.", ".5", "1e3", "NaN", "+1")]
     broken += [good.replace(";X;", text) for text in (";;", ';"X"x;', ';X"X;', ';"X;', ';"";')]
@@ -188,8 +190,9 @@ def write_awkward_tables(folder, seed=7):
         for number, today in enumerate(calendar)
         if number != 30
     ]
+    calendar_schema = {**schemas.CALENDAR, "date": "string", "index": "bigint"}
     tables = {
-        "calendar_days": (stored_calendar, {**schemas.CALENDAR, "date": "string", "index": "bigint"}),
+        "calendar_days": (stored_calendar, calendar_schema),
         "daily_panel": (_panel(pick, calendar), schemas.PANEL),
         "training_history": (_panel(pick, calendar), schemas.RESEARCH_INPUT),
         "sales_wide": _wide(pick, calendar),

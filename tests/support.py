@@ -13,7 +13,7 @@ from shelfcast.sources.schemas import MODEL_INPUT, PANEL
 START = date(2015, 1, 5)
 
 _NODE = pa.struct(
-    {"tree": "int32", "node": "int32", "feature": "string", "threshold": "double", "value": "double"}
+    dict(tree="int32", node="int32", feature="string", threshold="double", value="double")
 )
 _ENCODING = pa.struct({"variable": "string", "category": "string", "value": "double"})
 _ARROW_TYPES = {

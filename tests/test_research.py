@@ -35,7 +35,9 @@ def test_work_is_repeated_only_when_something_it_depends_on_changed(spark, tmp_p
     assert run() and result.read_text() == "whole"
 
 
-def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, awkward_folder, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_at_the_unfinished_stage(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
     source, output = shutil.copytree(awkward_folder, tmp_path / "raw"), str(tmp_path / "out")
     arguments = (spark, str(source), output, TRAINING_END)
 
@@ -69,7 +71,9 @@ def test_exploration_accepts_the_halves_of_the_cleaning_stage(spark, awkward_fol
 def test_models_are_tried_on_saved_features_and_the_targets_that_have_them(spark, tmp_path):
     sales = np.resize([1, 1, 1, 1, 9, 20, 20], 300).tolist()
     lengths = {"long": 290, "barely": 25, "short": 24}
-    with_features = [row for item, n in lengths.items() for row in series_rows(sales[:n], item=item)]
+    with_features = [
+        row for item, n_rows in lengths.items() for row in series_rows(sales[:n_rows], item=item)
+    ]
     with_targets = [row for item in lengths for row in series_rows(sales, item=item)]
     x = save(tmp_path / "x.parquet", with_features, {c: PANEL[c] for c in [*ROW_KEY, "wday"]})
     y = save(tmp_path / "y.parquet", with_targets, {c: PANEL[c] for c in [*ROW_KEY, "sales"]})

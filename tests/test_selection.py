@@ -78,7 +78,8 @@ def test_exported_trees_predict_like_the_fitted_model(spark, matrix, planted, mo
 
 
 def test_the_learning_rate_is_the_share_of_the_residual_that_a_tree_removes(spark):
-    rows = [("S", "I", day(n), 10 * (n % 2) + 4 * (n // 2 % 2), n % 2, n // 2 % 2) for n in range(80)]
+    flags = [(0, 0), (0, 1), (1, 0), (1, 1)] * 20
+    rows = [("S", "I", day(n), 10 * a + 4 * b, a, b) for n, (a, b) in enumerate(flags)]
     table = spark.createDataFrame(rows, ["store_id", "item_id", "date", "sales", "a", "b"])
     stumps = PooledSettings(n_trees=2, max_depth=1, learning_rate=0.3)
     fitted = fit_pooled_model(table, feature_columns(table), stumps).predict(table).toPandas()

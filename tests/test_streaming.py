@@ -70,7 +70,9 @@ def test_a_correction_wins_even_if_it_arrives_first(spark, inbox, calendar, outp
 
 
 @pytest.mark.parametrize("stops_after", ["winners", "totals"])
-def test_a_batch_that_stops_halfway_takes_effect_once(spark, inbox, output, monkeypatch, stops_after):
+def test_a_batch_that_stops_halfway_takes_effect_once(
+    spark, inbox, output, monkeypatch, stops_after
+):
     inbox.deliver(report(1, 0, 5), report(2, 0, 2, item="J"), report(3, 30, 1))
     watch.watch_store_totals(spark, inbox.path, output)
     inbox.deliver(report(4, 0, 0), report(1, 0, 5))
@@ -107,7 +109,9 @@ def test_a_redelivered_report_is_counted_once(spark, inbox, output):
     assert tuples(watch.watch_late_reports(spark, inbox.path, output)) == [(day(300), 3, 1, 1, 300)]
 
 
-def test_forecasts_follow_own_reports_and_other_stores_prices(spark, inbox, calendar, output, tmp_path):
+def test_forecasts_follow_own_reports_and_other_stores_prices(
+    spark, inbox, calendar, output, tmp_path
+):
     nodes = stump("sell_price_lag_1", 2, 10.0, 20.0) + stump("sales_lag_15", 1, 0.0, 5.0, tree=1)
     models = save(tmp_path / "models.parquet", [model_row(nodes)], MODELS)
 
