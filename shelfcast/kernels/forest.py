@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = -1
+LEVELS_PER_CHECK = 3
 
 
 class Nodes(NamedTuple):
@@ -43,18 +44,22 @@ class Forest:
         if np.any(n_children[nodes.feature != LEAF] != 2):
             raise ValueError("A stored tree has a split without both of its children")
         first_tree = np.searchsorted(model[order][roots], np.arange(len(base) + 1))
-        return cls(base, first_tree, roots, left, nodes)
+        # A leaf leads back to itself, so rows can take several steps before being checked.
+        leaves = np.flatnonzero(nodes.feature == LEAF)
+        left[leaves], nodes.threshold[leaves] = leaves, np.inf
+        return cls(base, first_tree, roots, left, nodes._replace(feature=nodes.feature.astype(int)))
 
     def descend(self, x: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The leaf that each of ``rows`` reaches from the node beside it in ``starts``."""
         feature, threshold = self.nodes.feature, self.nodes.threshold
-        reached = starts.copy()
-        moving = np.flatnonzero(feature[starts] != LEAF)
+        cells, row_starts = x.ravel(), rows * x.shape[1]
+        reached, moving, at = starts.copy(), np.arange(len(starts)), starts
         while moving.size:
-            at = reached[moving]
-            at = self.left[at] + (x[rows[moving], feature[at]] > threshold[at])
+            for _ in range(LEVELS_PER_CHECK):
+                at = self.left[at] + (cells[row_starts + feature[at]] > threshold[at])
             reached[moving] = at
-            moving = moving[feature[at] != LEAF]
+            unfinished = np.flatnonzero(feature[at] != LEAF)
+            moving, at, row_starts = moving[unfinished], at[unfinished], row_starts[unfinished]
         return reached
 
     def predict(self, x: np.ndarray, model: np.ndarray | None = None) -> np.ndarray:
