@@ -14,20 +14,28 @@ QUANTILE_ACCURACY = 10_000
 SALES_QUANTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
 
 
+def _fingerprint(*columns: str) -> Column:
+    """A value of any type, or several together, as the number that a sketch accepts."""
+    return F.when(all_present(columns), F.xxhash64(*columns))
+
+
 def _distinct_sketch(*columns: str) -> Column:
-    return F.hll_sketch_agg(F.when(all_present(columns), F.xxhash64(*columns)), SKETCH_BITS)
+    return F.hll_sketch_agg(_fingerprint(*columns), SKETCH_BITS)
 
 
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Every column's exact number of values and estimated number of different ones."""
+    # Hashing inside so many sketches would be interpreted; out of a generator it is compiled.
+    hashes = F.struct(*(_fingerprint(name).alias(name) for name in rows.columns))
+    hashed = rows.select(F.inline(F.array(hashes)))
     figures = {
         name: F.struct(
             F.count(name).alias("n_values"),
-            F.hll_sketch_estimate(_distinct_sketch(name)).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias("approx_distinct"),
         )
         for name in rows.columns
     }
-    return rows.agg(stacked(figures, "column_name", "figures")).select("column_name", "figures.*")
+    return hashed.agg(stacked(figures, "column_name", "figures")).select("column_name", "figures.*")
 
 
 def approx_sales_quantiles(panel: DataFrame, by: str = "item_id") -> DataFrame:
