@@ -106,11 +106,17 @@ def sales_long_tail(days: DataFrame) -> DataFrame:
     )
 
 
-def pivot_top_items(days: DataFrame, n_items: int = 10, by: str = "date") -> DataFrame:
-    """Sales of the best-selling items side by side: ``item_1`` is the best, absent cells null."""
+def pivot_top_items(
+    days: DataFrame, n_items: int = 10, by: str = "date", cell: Column | None = None
+) -> DataFrame:
+    """The best-selling items side by side: ``item_1`` is the best, and absent cells are null.
+
+    A cell is the item's total sales per ``by``, or another aggregate such as its mean price.
+    """
     best = top_ranked(_item_totals(days), _best_sellers_first(), n_items).select(
         "item_id", F.concat(F.lit("item_"), F.col("ranking") + 1).alias("heading")
     )
     headings = [f"item_{place}" for place in range(1, n_items + 1)]
     labelled = days.join(F.broadcast(best), "item_id", "left")
-    return labelled.groupBy(by).pivot("heading", headings).sum("sales")
+    side_by_side = labelled.groupBy(by).pivot("heading", headings)
+    return side_by_side.agg(F.sum("sales") if cell is None else cell)

@@ -5,12 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.queries import exploration, features, forecasting, ingest, modelling, quality
+from shelfcast.queries import (
+    exploration,
+    features,
+    forecasting,
+    ingest,
+    modelling,
+    quality,
+    replays,
+)
 from shelfcast.sources.parquet import write_table
 
 ANALYSES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (ingest, quality, exploration, features, modelling, forecasting)
+    for module in (ingest, quality, exploration, features, modelling, forecasting, replays)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

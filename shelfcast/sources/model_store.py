@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.values import series_label
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.schemas import MODELS, conform
+from shelfcast.workspace import SMALL_ROW_GROUPS
 
 _FIT_DETAILS = {"features": "array<string>", "events": "array<string>"}
 
@@ -36,5 +37,6 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
 
 def save_models(models: DataFrame, path: str) -> DataFrame:
     """Write the store in place of an earlier one and return it as loaded again."""
-    write_table(models.withColumn("series", series_label()).select(*MODELS, *_FIT_DETAILS), path)
+    labelled = models.withColumn("series", series_label())
+    write_table(labelled.select(*MODELS, *_FIT_DETAILS), path, **SMALL_ROW_GROUPS)
     return load_models(models.sparkSession, path)

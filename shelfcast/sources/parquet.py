@@ -30,9 +30,9 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
     return rows if schema is None else conform(rows, schema, path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a table in place of an earlier one and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -14,12 +14,10 @@ from shelfcast.plans.ingest import accept_lines
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.schemas import FORECAST_LOG
 from shelfcast.sources.text_lines import read_lines
-from shelfcast.streaming.job import FILES_PER_BATCH, StreamJob, upsert
+from shelfcast.streaming.job import StreamJob, upsert
 from shelfcast.streaming.reports import ReportJob
 from shelfcast.workspace import run_together
 
-_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-
 
 class NextDayForecasts(ReportJob):
     """Each series' forecast for the day after its latest report.
@@ -110,8 +108,9 @@ class ForecastErrors(ReportJob):
 class FileForecasts(StreamJob):
     """A recursive forecast for every input file that lands in ``inbox``, each file on its own.
 
-    The stream carries only file names, so a large file is still read by many tasks. Each batch
-    appends its own folder to ``forecast`` and ``quarantine``, which a replay writes again.
+    It runs on the inbox's ``path_stream``, so a large file is still read by many tasks. Files must
+    appear whole, for example by renaming. Each batch appends its own folder to ``forecast`` and
+    ``quarantine``, which a replay writes again.
     """
 
     def __init__(
@@ -122,12 +121,6 @@ class FileForecasts(StreamJob):
         self.models = models
         self.separator = separator
 
-    def new_files(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The stream to run this job on. Files must appear whole, for example by renaming."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        return reader.load(self.inbox).select("path")
-
     def process(self, batch: DataFrame, revision: int) -> None:
         lines = read_lines(self.spark, self.inbox, [path for (path,) in batch.collect()])
         good = accept_lines(lines, f"{self.folder}/quarantine/batch={revision}", self.separator)

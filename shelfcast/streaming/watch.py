@@ -6,7 +6,8 @@ from shelfcast.sources.model_store import load_models
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.schemas import CALENDAR, FORECAST_LOG, SALES_REPORTS
 from shelfcast.streaming.forecasts import FileForecasts, ForecastErrors, NextDayForecasts
-from shelfcast.streaming.job import StreamJob, table_stream
+from shelfcast.streaming.inputs import path_stream, table_stream
+from shelfcast.streaming.job import StreamJob
 from shelfcast.streaming.reports import LateReports, PanelUpsert, StockBreakWatch, StoreTotals
 
 
@@ -71,4 +72,4 @@ def watch_forecast_files(
 ) -> DataFrame:
     """Forecast every input file that lands in a folder, exactly once."""
     job = FileForecasts(spark, output, inbox, load_models(spark, models))
-    return job.run(job.new_files(), every)
+    return job.run(path_stream(spark, inbox), every)

@@ -14,6 +14,10 @@ from shelfcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark decodes thousands of rows at once, but never more than a row group. Small groups keep that
+# within memory for tables whose rows are whole models or series.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 2**20)}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -59,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import raw_tables
+from shelfcast.operators.distribution import broadcast_if_small, join_to_series
 from shelfcast.plans.ingest import RAW_TABLES
 from shelfcast.queries import exploration, features, forecasting
 from shelfcast.sources.inputs import load
@@ -49,6 +51,19 @@ def test_the_forecast_period_reaches_every_scan_of_the_panel(large, small_folder
     assert scans and all("GreaterThanOrEqual(date,2015-12-09)" in scan for scan in scans)
 
 
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(large):
+    rows, lookup = large.range(1000), large.range(10)
+    assert "Broadcast" in plan_of(rows.join(broadcast_if_small(lookup, max_rows=10), "id"))
+    assert "Broadcast" not in plan_of(rows.join(broadcast_if_small(lookup, max_rows=9), "id"))
+
+
+def test_the_series_of_a_staple_item_are_joined_by_many_tasks(large):
+    series = large.range(4000).select(F.hex("id").alias("store_id"), F.lit("I").alias("item_id"))
+    joined = join_to_series(series, series.groupBy("item_id").count(), ["item_id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 2
+
+
 def test_daily_rows_are_not_shuffled_while_the_panel_is_built(spark, awkward_folder):
     panel = raw_tables.assemble_panel(*(load(spark, awkward_folder, name) for name in RAW_TABLES))
     assert "Exchange hashpartitioning" not in plan_of(panel)

@@ -88,6 +88,7 @@ def test_forecast_job_reads_files_sorts_its_output_and_sets_bad_lines_aside(spar
     models = save(tmp_path / "models.parquet", models, MODELS)
     inbox, output = tmp_path / "inbox", str(tmp_path / "out")
     input_file(inbox / "a.csv", series_rows([7] * 17, store="T") + series_rows([2] * 17))
+    # The last line is deliberately corrupted and made up for the test.
     input_file(inbox / "b.csv", series_rows([4] * 15)[-1:], "not;a;row")
 
     written = forecasting.forecast_files(spark, str(inbox), models, output).collect()

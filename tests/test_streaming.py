@@ -2,16 +2,31 @@
 
 import itertools
 from datetime import datetime, time
+from pathlib import Path
 
 import pytest
 
 from shelfcast.plans.ingest import quarantine_table
+from shelfcast.queries.replays_sql import STREAM_SALES_TREND
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.revised_table import RevisedTable
 from shelfcast.sources.schemas import CALENDAR, FORECAST_LOG, MODELS, SALES_REPORTS
 from shelfcast.streaming import watch
 from shelfcast.streaming.forecasts import FileForecasts
-from tests.support import calendar_row, day, input_file, model_row, save, series_rows, stump, tuples
+from shelfcast.streaming.inputs import replay_table, table_stream
+from shelfcast.streaming.reports import StoreTotals
+from tests.support import (
+    assert_same_rows,
+    calendar_row,
+    day,
+    input_file,
+    model_row,
+    run_sql,
+    save,
+    series_rows,
+    stump,
+    tuples,
+)
 
 
 class Inbox:
@@ -22,7 +37,8 @@ class Inbox:
         self.path, self.schema, self.numbers = str(folder), schema, itertools.count()
 
     def deliver(self, *rows):
-        save(f"{self.path}/{next(self.numbers)}.parquet", list(rows), self.schema)
+        draft = Path(save(f"{self.path}/.draft", list(rows), self.schema))
+        draft.rename(draft.with_name(f"{next(self.numbers)}.parquet"))
         return self.path
 
 
@@ -59,6 +75,26 @@ def test_a_job_without_input_has_an_empty_result(spark, inbox, output):
     assert watch.watch_store_totals(spark, inbox.deliver(report(2, 0, 4)), output).count() == 1
 
 
+def test_an_archive_is_replayed_in_several_batches(spark, awkward_folder, output):
+    path = f"{awkward_folder}/sales_feed.parquet"
+    archive = replay_table(spark, path, SALES_REPORTS, n_batches=4)
+    job = StoreTotals(spark, output)
+    assert_same_rows(job.run(archive), run_sql(awkward_folder, STREAM_SALES_TREND))
+    assert job.totals.revision() == 4
+
+
+def test_a_running_job_picks_up_new_files(spark, inbox, output):
+    job = StoreTotals(spark, output)
+    query = job.start(table_stream(spark, inbox.path, SALES_REPORTS), every="200 milliseconds")
+    try:
+        for report_id, sales in enumerate([4, 6]):
+            inbox.deliver(report(report_id, 0, sales))
+            query.processAllAvailable()
+            assert tuples(job.result(), "total_sales") == [(sales,)]
+    finally:
+        query.stop()
+
+
 def test_a_correction_wins_even_if_it_arrives_first(spark, inbox, calendar, output):
     unusable = report(3, 1, None)
     watch.watch_panel(spark, inbox.deliver(report(2, 0, 7), unusable), calendar, output)
@@ -154,6 +190,7 @@ def test_every_input_file_is_forecast_exactly_once(spark, output, tmp_path, monk
     arguments = (spark, str(folder), models, output)
     assert watch.watch_forecast_files(*arguments).isEmpty()
 
+    # The last line is deliberately corrupted and made up for the test.
     input_file(folder / "a [1].csv", series_rows([2] * 16), "broken")
     watch.watch_forecast_files(*arguments)
     input_file(folder / "b.csv", series_rows([8] * 16))
