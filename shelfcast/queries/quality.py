@@ -93,7 +93,7 @@ def sigma_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each outlying value occurs, to judge the long tail."""
+    """How often each outlying value occurs, to weigh up the long tail."""
     return profiling.outlier_counts(sigma_outliers(spark, folder))
 
 

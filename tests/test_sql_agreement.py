@@ -1,6 +1,7 @@
 """Every analysis that SQL can state returns the same rows as that statement in DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,14 +15,29 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The rows and plan of each selected case. Small jobs mostly wait, so several run at once."""
+
+    def run(name, folder):
+        result = ANALYSES[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_folder", "awkward_folder"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_analysis_agrees_with_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = ANALYSES[name](spark, folder)
-    expected = run_sql(folder, STATEMENTS[name])
+def test_analysis_agrees_with_sql(outcomes, request, name, tables):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[name])
+    actual, plan = outcomes[name, tables].result()
 
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(actual, expected)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
