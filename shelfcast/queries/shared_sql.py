@@ -111,14 +111,12 @@ def scored(rows: str) -> str:
         SELECT *, row_number() OVER () AS id FROM ({rows})
         WHERE list_count(past_sales) = 15 AND list_count(past_prices) = 7),
     nodes AS MATERIALIZED (
-        SELECT *, TRY_CAST(regexp_extract(feature, '[0-9]+') AS INT) AS k
+        SELECT * EXCLUDE (encodings), TRY_CAST(regexp_extract(feature, '[0-9]+') AS INT) AS k,
+               list_filter(encodings, lambda e: e.variable || '_te' = feature) AS encodings
         FROM (SELECT store_id, item_id, base, encodings, unnest(nodes, recursive := true)
               FROM series_models)),
-    walk AS (
-        SELECT id, tree, node::BIGINT AS node
-        FROM asked JOIN nodes USING (store_id, item_id) WHERE node = 1
-        UNION ALL
-        SELECT id, tree, 2 * node + if(CASE
+    turns AS MATERIALIZED (
+        SELECT id, tree, node, 2 * node::BIGINT + if(CASE
             WHEN starts_with(feature, 'event_name_1_')
                 THEN (feature = 'event_name_1_' || coalesce(event_name_1, 'No_event'))::INT
             WHEN feature LIKE 'sales_lag%' THEN past_sales[k]
@@ -127,15 +125,20 @@ def scored(rows: str) -> str:
             WHEN feature LIKE 'sales_mm%' THEN list_sum(past_sales[:k])::DOUBLE / k
             WHEN feature LIKE 'sales_maxm%' THEN list_max(past_sales[:k])
             WHEN feature LIKE 'stock_break%' THEN (list_distinct(past_sales[:k]) = [0])::INT
-            ELSE coalesce(list_filter(encodings, lambda e: e.variable || '_te' = feature
-                AND e.category = CASE feature WHEN 'month_te' THEN month::VARCHAR
-                    WHEN 'wday_te' THEN wday::VARCHAR ELSE weekday END)[1].value, base)
-            END <= threshold, 0, 1)
-        FROM walk JOIN asked USING (id) JOIN nodes USING (store_id, item_id, tree, node)
-        WHERE feature IS NOT NULL),
+            ELSE coalesce(list_filter(encodings, lambda e: e.category = CASE feature
+                WHEN 'month_te' THEN month::VARCHAR WHEN 'wday_te' THEN wday::VARCHAR
+                ELSE weekday END)[1].value, base)
+            END <= threshold, 0, 1) AS child
+        FROM asked JOIN nodes USING (store_id, item_id) WHERE feature IS NOT NULL),
+    walk AS (
+        SELECT id, tree, node::BIGINT AS node
+        FROM asked JOIN nodes USING (store_id, item_id) WHERE node = 1
+        UNION ALL
+        SELECT id, tree, child FROM walk JOIN turns USING (id, tree, node)),
+    visited AS MATERIALIZED (SELECT store_id, item_id, walk.* FROM walk JOIN asked USING (id)),
     sums AS (
         SELECT id, sum(value) AS total
-        FROM walk JOIN asked USING (id) JOIN nodes USING (store_id, item_id, tree, node)
+        FROM visited JOIN nodes USING (store_id, item_id, tree, node)
         WHERE feature IS NULL GROUP BY id)
     SELECT asked.* EXCLUDE (id), base + coalesce(total, 0) AS model_value,
            trunc(base + coalesce(total, 0))::BIGINT AS prediction

@@ -22,7 +22,7 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
+def apply_tuning(spark: SparkSession) -> SparkSession:
     """Apply those ``TUNING`` settings that the session has not chosen for itself."""
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
@@ -33,4 +33,4 @@ def tune(spark: SparkSession) -> SparkSession:
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; ``settings`` take precedence over the library's."""
     builder = SparkSession.builder.appName("shelfcast")
-    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+    return apply_tuning(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())

@@ -2,5 +2,5 @@
 
 Every reader checks its input against a declared schema and turns NaN into null, so the operators
 only ever meet one kind of missing value. As every job starts by reading, the readers also apply
-``session.tune``.
+``session.apply_tuning``.
 """

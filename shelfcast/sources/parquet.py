@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import tune
+from shelfcast.session import apply_tuning
 from shelfcast.sources.schemas import Schema, conform
 from shelfcast.workspace import run_together
 
@@ -26,7 +26,7 @@ def expecting(path: str) -> Iterator[None]:
 def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
     """Read a table, as it is stored or reduced to a declared schema."""
     with expecting(path):
-        rows = tune(spark).read.parquet(path)
+        rows = apply_tuning(spark).read.parquet(path)
     return rows if schema is None else conform(rows, schema, path)
 
 

@@ -100,6 +100,15 @@ def test_mutual_information_of_gaussians(correlation, monkeypatch):
     assert estimate == pytest.approx(noisy_mutual_information(x, y, n_draws=1), abs=1e-4)
 
 
+def test_mutual_information_ignores_offset_and_scale():
+    random = np.random.default_rng(6)
+    x = random.integers(0, 200, 500).astype(float)
+    y = random.poisson(x).astype(float)
+    nearly_constant = 2.0**20 + x * 2.0**-20
+    expected = neighbours.mutual_information(x, y)
+    assert neighbours.mutual_information(nearly_constant, y) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("level", [0.2, 3, 60])
 @pytest.mark.parametrize("kind", ["count", "mean", "flag", "copy", "constant"])
 def test_mutual_information_with_ties_is_the_average_over_noise(level, kind):
