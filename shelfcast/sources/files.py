@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -41,6 +43,12 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(location, matching))
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output location that holds anything but the files of one earlier Spark write."""
+    if count_files(spark, path, _WRITTEN_BY_SPARK) < count_files(spark, path, "*"):
+        raise FileExistsError(f"{path} holds files that are not an earlier result; choose another")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name below ``parent`` and remove that folder afterwards."""

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.session import apply_tuning
+from shelfcast.sources.files import check_replaceable
 from shelfcast.sources.schemas import Schema, conform
 from shelfcast.workspace import run_together
 
@@ -32,6 +33,7 @@ def read_table(spark: SparkSession, path: str, schema: Schema | None = None) ->
 
 def write_table(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a table in place of an earlier one and return it as stored."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -42,7 +42,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(
     arguments = (spark, str(source), output, TRAINING_END)
 
     def failing_stage(*_):
-        save(f"{output}/features/encoded/half.parquet", series_rows([1]))
+        save(f"{output}/features/encoded/part-0.parquet", series_rows([1]))
         raise OSError("disk full")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
