@@ -2,11 +2,13 @@
 
 from shelfcast.queries.shared_sql import (
     BY_DATE,
+    GOOD_LINES,
     NEWEST_FORECASTS,
     WINNING_REPORTS,
     each,
     filled,
     following_day_forecast,
+    recursive_steps,
 )
 
 STREAM_PANEL_UPSERT = f"""
@@ -48,3 +50,17 @@ FROM ({WINNING_REPORTS}) r
 JOIN ({NEWEST_FORECASTS}) f ON f.series = store_id || '_' || item_id AND f.date = r.date
 GROUP BY ALL
 """
+
+_WINNING_LINES = f"""
+SELECT * FROM ({GOOD_LINES})
+QUALIFY row_number() OVER (
+    PARTITION BY file_name, store_id, item_id, date ORDER BY line_no DESC) = 1
+"""
+
+_STEPS = recursive_steps(
+    filled(_WINNING_LINES, "file_name, item_id"), "pos = 16", "file_name, store_id, item_id"
+)
+
+STREAM_FORECAST_FILES = f"""
+SELECT file_name, store_id, item_id, date, step, prediction FROM ({_STEPS})
+"""

@@ -105,28 +105,39 @@ class ForecastErrors(ReportJob):
         return self.errors.read()
 
 
-class FileForecasts(StreamJob):
-    """A recursive forecast for every input file that lands in ``inbox``, each file on its own.
+class LineForecasts(StreamJob):
+    """A recursive forecast for each input file on its own, from batches of whole files' lines.
 
-    It runs on the inbox's ``path_stream``, so a large file is still read by many tasks. Files must
-    appear whole, for example by renaming. Each batch appends its own folder to ``forecast`` and
-    ``quarantine``, which a replay writes again.
+    Each batch appends its own folder to ``forecast`` and ``quarantine``, which a replay rewrites.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, inbox: str, models: DataFrame, separator: str = ";"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, models: DataFrame, separator: str = ";"):
         super().__init__(spark, folder)
-        self.inbox = inbox
         self.models = models
         self.separator = separator
 
     def process(self, batch: DataFrame, revision: int) -> None:
-        lines = read_lines(self.spark, self.inbox, [path for (path,) in batch.collect()])
-        good = accept_lines(lines, f"{self.folder}/quarantine/batch={revision}", self.separator)
+        good = accept_lines(batch, f"{self.folder}/quarantine/batch={revision}", self.separator)
         days = input_lines.clean_lines(good, within=["file_name"])
         forecast = scoring.forecast_recursive(days, self.models, within=["file_name"])
         write_table(forecast.drop("sales"), f"{self.folder}/forecast/batch={revision}")
 
     def result(self) -> DataFrame:
         return read_table(self.spark, f"{self.folder}/forecast").drop("batch")
+
+
+class FileForecasts(LineForecasts):
+    """The same for text files that land in ``inbox``. They must appear whole, say by renaming.
+
+    It runs on the inbox's ``path_stream``, so a large file is still read by many tasks.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, inbox: str, models: DataFrame, separator: str = ";"
+    ):
+        super().__init__(spark, folder, models, separator)
+        self.inbox = inbox
+
+    def process(self, batch: DataFrame, revision: int) -> None:
+        paths = [path for (path,) in batch.collect()]
+        super().process(read_lines(self.spark, self.inbox, paths), revision)
