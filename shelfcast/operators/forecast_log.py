@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import errors
 from shelfcast.functions.values import is_finite, series_label, split_series_label, whole_units
+from shelfcast.operators.distribution import broadcast_if_small
 from shelfcast.operators.exploration import hierarchy_members
 from shelfcast.operators.rows import latest_by
 
@@ -54,8 +55,8 @@ def apply_predictions(days: DataFrame, log: DataFrame) -> DataFrame:
 
 def _days_with_sales(days: DataFrame, log: DataFrame) -> DataFrame:
     """Known sales on forecast dates. The log covers weeks, so most history is never shuffled."""
-    dates = log.select("date").distinct()
-    return days.where(F.isnotnull("sales")).join(F.broadcast(dates), "date", "left_semi")
+    dates = broadcast_if_small(log.select("date").distinct())
+    return days.where(F.isnotnull("sales")).join(dates, "date", "left_semi")
 
 
 def errors_by_horizon(days: DataFrame, log: DataFrame) -> DataFrame:

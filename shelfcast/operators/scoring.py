@@ -5,7 +5,7 @@ starts. A series travels as one row that holds its days in an array, so its mode
 sent to Python once rather than once per day.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -68,7 +68,7 @@ def forecast_from_origins(
     return ready.mapInArrow(forecast, schema).withColumn("prediction", whole_units("model_value"))
 
 
-def _positions_where(condition) -> Column:
+def _positions_where(condition: Callable[[Column, Column], Column]) -> Column:
     return F.array_compact(F.transform("days", lambda day, at: F.when(condition(day, at), at)))
 
 

@@ -24,7 +24,7 @@ from shelfcast.operators.rows import (
     temporal_split,
 )
 from shelfcast.plans.ingest import RAW_TABLES, build_panel
-from shelfcast.plans.resume import run_once
+from shelfcast.plans.resume import is_whole, run_once
 from shelfcast.sources import files
 from shelfcast.sources.inputs import DATABASE_SUFFIXES, read_history, table_path
 from shelfcast.sources.parquet import read_table, write_table, write_tables
@@ -132,8 +132,13 @@ def run_stages(
         outputs = [f"{output}/{stage}/{name}" for name in tables]
         work = partial(job, spark, source, f"{output}/{stage}")
         receipt = f"{output}/{stage}/_finished"
-        if only in (None, stage) and run_once(spark, work, receipt, inputs, outputs, str(cutoff)):
-            ran.append(stage)
+        if only in (None, stage):
+            if run_once(spark, work, receipt, inputs, outputs, str(cutoff)):
+                ran.append(stage)
+        elif not is_whole(spark, receipt, outputs):
+            raise FileNotFoundError(f"Stage {stage} has not finished, so {only} cannot run")
+        if stage == only:
+            break
         source, inputs = outputs[0], outputs[:1]
     return ran
 

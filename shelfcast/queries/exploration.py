@@ -1,6 +1,6 @@
 """Exploring demand and prices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ALL, FIRST_EVENT
@@ -16,7 +16,7 @@ def _days(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _in_report_layout(name: str, table: DataFrame) -> DataFrame:
-    def first_of(*columns: str):
+    def first_of(*columns: str) -> Column:
         return next((table[column] for column in columns if column in table.columns), F.lit(ALL))
 
     return table.select(

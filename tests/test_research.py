@@ -48,6 +48,8 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
         patch.setattr(research, "feature_stage", failing_stage)
         research.run_stages(*arguments)
+    with pytest.raises(FileNotFoundError, match="features has not finished"):
+        research.run_stages(*arguments, only="preselection")
     assert research.run_stages(*arguments) == ["features", "preselection"]
     assert_same_rows(research.stage_overview(spark, output), run_sql(source, RUN_RESEARCH_STAGES))
     assert research.run_stages(*arguments) == []
