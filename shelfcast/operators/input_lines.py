@@ -36,7 +36,7 @@ def _split_fields(line: str, separator: str) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -45,14 +45,14 @@ def _typed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(f"\\A{FIELD_FORMATS[kind]}\\z"), text.try_cast(kind))
 
 
+def _once(value: Column) -> Column:
+    """Coming out of a generator, a value is not computed again by each step that uses it."""
+    return F.explode(F.array(value))
+
+
 def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
     """Every data line with its typed fields and a ``reason`` that is null if the line is good."""
-    data = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    # Coming out of a generator, the split is computed once and not again for every later check.
-    split = data.withColumn("fields", F.explode(F.array(_split_fields("line", separator))))
-    text = {name: _unquoted(F.get("fields", at)) for at, name in enumerate(MODEL_INPUT)}
-    typed = {name: _typed(text[name], kind) for name, kind in MODEL_INPUT.items()}
-
+    text = {name: F.get("texts", at) for at, name in enumerate(MODEL_INPUT)}
     faults = {
         "stray quote": F.array_join("fields", separator) != F.col("line"),
         "wrong number of fields": F.size("fields") != len(MODEL_INPUT),
@@ -64,7 +64,14 @@ def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
         **{f"missing {name}": F.isnull(name) for name in ROW_KEY},
     }
     reason = F.coalesce(*(F.when(applies, fault) for fault, applies in faults.items()))
-    return split.withColumns(typed).withColumn("reason", reason).drop("fields")
+    return (
+        lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+        .withColumn("fields", _once(_split_fields("line", separator)))
+        .withColumn("texts", _once(F.transform("fields", _unquoted)))
+        .withColumns({name: _typed(text[name], kind) for name, kind in MODEL_INPUT.items()})
+        .withColumn("reason", reason)
+        .drop("fields", "texts")
+    )
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
