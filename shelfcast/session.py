@@ -22,9 +22,9 @@ TUNING = {
 }
 
 
-def apply_tuning(spark: SparkSession) -> SparkSession:
-    """Apply those ``TUNING`` settings that the session has not chosen for itself."""
-    for name, value in TUNING.items():
+def apply_tuning(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Apply those settings that the session has not chosen for itself."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

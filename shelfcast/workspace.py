@@ -55,7 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder and return that table.
 
     Unlike a cache the table survives lost executors, and later steps read only the columns they
@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
