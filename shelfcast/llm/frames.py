@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Callable
+from contextvars import copy_context
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.session import TUNING, apply_tuning
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, scratch_scope
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -59,6 +60,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the tables that it stored along the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, compute())
+
+
 def waves_for(n_bytes: int, most: int) -> int:
     """In how many waves to work through a corpus; a wave is never too small to be worth a job."""
     return min(parts_for(n_bytes, _LEAST_WAVE_BYTES), most)

@@ -1,11 +1,16 @@
 """Ready-made corpus jobs. Each takes a session and a data folder and returns one DataFrame."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.embedding_dedup import embedding_components
 from shelfcast.llm.frames import store, text_or_empty, tune_for_corpora
+from shelfcast.llm.html_extraction import extract_main_text
 from shelfcast.llm.mixing import cycled_weights, mix_sources, word_count
+from shelfcast.llm.near_duplicates import near_duplicate_classes
 from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.quality import assess_quality
+from shelfcast.llm.secret_scan import PATTERNS, scan_secrets
 from shelfcast.llm.suffix_dedup import remove_repeats
 from shelfcast.llm.token_counts import length_histogram
 from shelfcast.sources.parquet import read_table
@@ -31,11 +36,44 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, at a weighted similarity of 0.8 on five-word shingles."""
+    return near_duplicate_classes(read_corpus_table(spark, folder, "documents"))
+
+
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per encoded length, with the corpus' size when cut to each of those lengths."""
     return length_histogram(read_corpus_table(spark, folder, "documents"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's length, repetition and perplexity, and whether it is worth keeping."""
+    return assess_quality(read_corpus_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the secrets of each known pattern with a digest of them, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return scan_secrets(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component among those of its label, at a cosine of 0.93."""
+    return embedding_components(read_corpus_table(spark, folder, "embeddings"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document for a mix of the corpus' own size, in three epochs."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -47,3 +85,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1,024 tokens."""
     return pack_documents(read_corpus_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

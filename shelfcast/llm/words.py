@@ -11,7 +11,6 @@ from shelfcast.llm.arrays import GOLDEN, bounds_of, bytes_of, mix, overlapping,
 WHITE_SPACE = b" \t\n\v\f\r"
 
 _FIRST_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
-_IS_LETTER_OR_DIGIT = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
 
 class Hashes(NamedTuple):
@@ -27,21 +26,22 @@ class Hashes(NamedTuple):
 
 
 def hash_words(
-    texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE, skip_symbols: bool = False
+    texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE, barred: bytes = b""
 ) -> Hashes:
     """Hash the runs of bytes between separators, which must include the blank.
 
-    ``skip_symbols`` leaves out the runs that consist of ASCII punctuation alone.
+    A run that holds one of the ``barred`` bytes gets the hash 0.
     """
     padded = pc.binary_join_element_wise(" ", texts.cast(pa.string()), " " * 8, "")
     data, bounds = bytes_of(padded)
     in_word = _classify(data, bytes(byte not in separators for byte in range(256)))
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
-    if skip_symbols:
-        worded = np.logical_or.reduceat(_classify(data, _IS_LETTER_OR_DIGIT), starts)
-        starts, lengths = starts[worded], lengths[worded]
-    return Hashes(_hash_runs(data, starts, lengths), np.searchsorted(starts, bounds))
+    hashes = _hash_runs(data, starts, lengths)
+    if barred:
+        places = np.flatnonzero(_classify(data, bytes(byte in barred for byte in range(256))))
+        hashes[np.searchsorted(starts, places, side="right") - 1] = 0
+    return Hashes(hashes, np.searchsorted(starts, bounds))
 
 
 def hash_windows(words: Hashes, size: int, pad: bool = False) -> Hashes:

@@ -15,7 +15,8 @@ from shelfcast.llm.tokenizing import Encoder
 from tests.llm.corpus import Writer, documents, with_clashing_columns
 
 FRAGMENTS = [
-    *" \n\t\r.,'!aZ7é漢😀\x00\x1c\x85\xa0   　",
+    *" \n\t\r.,'!aZ7é漢😀\x00\x1c\x85\xa0",
+    *"\N{OGHAM SPACE MARK}\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}",
     *["  ", "'s", "'ll", "word", "<|endoftext|>"],
 ]
 
