@@ -7,7 +7,7 @@ from shelfcast.columns import ALL, FIRST_EVENT
 from shelfcast.operators import exploration, prices, rows, series, sketches
 from shelfcast.operators.cleaning import fill_events, fill_prices
 from shelfcast.plans.research import explore
-from shelfcast.sources.inputs import load, table_path
+from shelfcast.queries.data_folder import load, locate
 from shelfcast.workspace import scratch_path
 
 
@@ -30,7 +30,7 @@ def _in_report_layout(name: str, table: DataFrame) -> DataFrame:
 
 def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """All exploratory tables as written by one run, stacked in a common layout."""
-    reports = explore(spark, table_path(folder, "daily_panel"), scratch_path(spark, "exploration"))
+    reports = explore(spark, locate(spark, folder, "daily_panel"), scratch_path(spark, "exploration"))
     return rows.append_all([_in_report_layout(name, table) for name, table in reports.items()])
 
 

@@ -10,8 +10,8 @@ from shelfcast.operators.cleaning import clean_panel, fill_events, fill_prices
 from shelfcast.operators.rows import distinct_days, temporal_split
 from shelfcast.plans.encoders import apply_encoders, fit_encoders
 from shelfcast.plans.research import research_matrix
+from shelfcast.queries.data_folder import load, locate
 from shelfcast.queries.periods import TRAINING_END
-from shelfcast.sources.inputs import load, table_path
 from shelfcast.sources.parquet import write_table
 from shelfcast.sources.schemas import RESEARCH_INPUT
 from shelfcast.workspace import scratch_path
@@ -73,7 +73,7 @@ def target_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_fit_apply(spark: SparkSession, folder: str) -> DataFrame:
     """The validation days under each series' own encoders, saved from its training period."""
-    panel, saved = table_path(folder, "daily_panel"), scratch_path(spark, "encoders")
+    panel, saved = locate(spark, folder, "daily_panel"), scratch_path(spark, "encoders")
     fit_encoders(spark, panel, saved, cutoff=TRAINING_END)
     return apply_encoders(spark, panel, saved, after=TRAINING_END)
 

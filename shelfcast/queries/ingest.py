@@ -8,8 +8,9 @@ from shelfcast.operators import ordering, raw_tables, rows
 from shelfcast.operators.exploration import mean_sales_by
 from shelfcast.operators.profiling import table_extent
 from shelfcast.plans import ingest
+from shelfcast.queries.data_folder import load, locate
 from shelfcast.queries.periods import TRAINING_END, VALIDATION_END
-from shelfcast.sources.inputs import load, table_path
+from shelfcast.session import apply_tuning
 from shelfcast.workspace import scratch_path
 
 
@@ -49,6 +50,7 @@ def join_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The daily panel as written from the raw tables; undated rows have no ``split``."""
+    apply_tuning(spark)
     tables = ingest.build_panel(spark, folder, scratch_path(spark, "panel"), TRAINING_END)
     undated = tables.pop("undated")
     return _with_split({**tables, None: undated})
@@ -76,7 +78,7 @@ def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_to_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The model input columns as read back from the training and validation files."""
-    panel, output = table_path(folder, "daily_panel"), scratch_path(spark, "csv")
+    panel, output = locate(spark, folder, "daily_panel"), scratch_path(spark, "csv")
     return _with_split(ingest.export_csv_splits(spark, panel, output, TRAINING_END, VALIDATION_END))
 
 
@@ -88,6 +90,6 @@ def read_forecast_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel after merging the day-end reports, with what happened to each row."""
-    panel, reports = table_path(folder, "daily_panel"), table_path(folder, "sales_feed")
+    panel, reports = locate(spark, folder, "daily_panel"), locate(spark, folder, "sales_feed")
     merged = ingest.merge_reports(spark, panel, reports, scratch_path(spark, "merged-panel"))
     return merged.select(*ROW_KEY, "sales", "sell_price", "report_id", "action")

@@ -8,9 +8,10 @@ from shelfcast.operators import selection, training
 from shelfcast.operators.cleaning import clean_panel
 from shelfcast.operators.rows import temporal_split
 from shelfcast.plans import forecasting, research, retraining
+from shelfcast.queries.data_folder import load, locate
 from shelfcast.queries.features import encoded_matrix
 from shelfcast.queries.periods import FORECAST_HISTORY_START, TRAINING_END
-from shelfcast.sources.inputs import load, table_path
+from shelfcast.session import apply_tuning
 from shelfcast.workspace import materialize, run_together, scratch_path
 
 HISTORY = "training_history"
@@ -56,7 +57,7 @@ def research_models(spark: SparkSession, folder: str) -> DataFrame:
 def run_research_stages(spark: SparkSession, folder: str) -> DataFrame:
     """The extent of every table that the four research stages write from the raw tables."""
     output = scratch_path(spark, "research")
-    research.run_stages(spark, folder, output, TRAINING_END)
+    research.run_stages(apply_tuning(spark), folder, output, TRAINING_END)
     return research.stage_overview(spark, output)
 
 
@@ -67,31 +68,31 @@ def train_pooled_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' own model's predictions for the validation period, one day ahead."""
-    history, models = table_path(folder, HISTORY), scratch_path(spark, "models")
+    history, models = locate(spark, folder, HISTORY), scratch_path(spark, "models")
     return retraining.train_with_holdout(spark, history, models, TRAINING_END)
 
 
 def tune_series_models(spark: SparkSession, folder: str) -> DataFrame:
     """Three cross-validated settings per series; the best is refitted and saved."""
-    history, models = table_path(folder, HISTORY), scratch_path(spark, "models")
+    history, models = locate(spark, folder, HISTORY), scratch_path(spark, "models")
     return retraining.tune(spark, history, models, TRAINING_END)
 
 
 def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a production retraining: one row per series."""
-    history, models = table_path(folder, HISTORY), scratch_path(spark, "models")
+    history, models = locate(spark, folder, HISTORY), scratch_path(spark, "models")
     return retraining.retrain(spark, history, models, TRAINING_END)
 
 
 def train_missing_models(spark: SparkSession, folder: str) -> DataFrame:
     """The report of completing the model store: which models were kept, added or not possible."""
-    panel, models = table_path(folder, "daily_panel"), table_path(folder, "series_models")
+    panel, models = locate(spark, folder, "daily_panel"), locate(spark, folder, "series_models")
     return retraining.train_missing(spark, panel, models, scratch_path(spark, "models"))
 
 
 def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last eight days of the year, forecast recursively by freshly trained models."""
-    history, output = table_path(folder, HISTORY), scratch_path(spark, "cycle")
+    history, output = locate(spark, folder, HISTORY), scratch_path(spark, "cycle")
     return forecasting.retrain_and_forecast(
         spark, history, output, TRAINING_END, FORECAST_HISTORY_START
     )

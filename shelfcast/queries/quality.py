@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import POOLED_CATEGORIES, SERIES
 from shelfcast.operators import cleaning, profiling, rows, series, sketches
 from shelfcast.plans.research import clean_stage
+from shelfcast.queries.data_folder import load, locate
 from shelfcast.queries.periods import TRAINING_END, VALIDATION_END
-from shelfcast.sources.inputs import load, table_path
 from shelfcast.workspace import scratch_path
 
 MEASURES = ["sales", "sell_price"]
@@ -105,4 +105,4 @@ def clean_panel(spark: SparkSession, folder: str) -> DataFrame:
 def quality_stage(spark: SparkSession, folder: str) -> DataFrame:
     """The research panel as the cleaning stage writes it."""
     output = scratch_path(spark, "quality")
-    return clean_stage(spark, table_path(folder, "daily_panel"), output)["cleaned"]
+    return clean_stage(spark, locate(spark, folder, "daily_panel"), output)["cleaned"]
