@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import POOLED_CATEGORIES, SERIES
+from shelfcast.columns import POOLED_CATEGORIES, SECOND_EVENT, SERIES
 from shelfcast.operators import cleaning, profiling, rows, series, sketches
 from shelfcast.plans.research import clean_stage
 from shelfcast.queries.data_folder import load, locate
@@ -39,7 +39,8 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Count and share of every category, to spot rare ones."""
-    return profiling.category_frequencies(_panel(spark, folder), [*SERIES, *POOLED_CATEGORIES])
+    variables = [*SERIES, *POOLED_CATEGORIES, *SECOND_EVENT]
+    return profiling.category_frequencies(_panel(spark, folder), variables)
 
 
 def event_crosstab(spark: SparkSession, folder: str) -> DataFrame:

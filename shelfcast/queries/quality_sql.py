@@ -41,7 +41,9 @@ SELECT '@' AS variable, @::VARCHAR AS value, count(*) AS n_rows,
 FROM daily_panel GROUP BY @
 """
 
-CATEGORY_FREQUENCIES = each(_FREQUENCIES, f"store_id item_id {CATEGORIES}")
+CATEGORY_FREQUENCIES = each(
+    _FREQUENCIES, f"store_id item_id {CATEGORIES} event_name_2 event_type_2"
+)
 
 EVENT_CROSSTAB = """
 WITH both_events AS (
