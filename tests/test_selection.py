@@ -144,3 +144,30 @@ def test_a_pooled_model_beats_yesterdays_sales_on_held_out_days(spark, medium_fo
     assert len(both) > 300 and both["date"].min() > TRAINING_END
     errors = both[["prediction", "naive"]].sub(both["sales"], axis=0).abs().mean()
     assert errors["prediction"] < errors["naive"]
+
+
+def test_elimination_fits_anew_after_every_step(matrix, monkeypatch):
+    sizes, fit_ordered = [], selection.fit_ordered
+
+    def watched(rows, features, settings):
+        sizes.append(len(features))
+        return fit_ordered(rows, features, settings)
+
+    monkeypatch.setattr(selection, "fit_ordered", watched)
+    selection.eliminate_features(matrix, step=1, settings=PooledSettings(n_trees=1, max_depth=1))
+    assert sizes == [4, 3, 2]
+
+
+@pytest.mark.parametrize("selector", selection.SELECTORS)
+def test_every_selector_saves_its_choice_in_rank_order(
+    spark, matrix, model, tmp_path, monkeypatch, selector
+):
+    monkeypatch.setattr(selection, "fit_pooled_model", lambda *_: model)
+    # Days without sales would dominate the percentage error by which shuffling is judged.
+    selling = matrix.where("sales > 0")
+    ranking = research.save_selection(selling, str(tmp_path), keep=2, selector=selector)
+    chosen = [row.feature for row in ranking.orderBy("ranking").collect() if row.selected]
+    x, y = (read_table(spark, str(tmp_path / name)) for name in "xy")
+    assert set(chosen) == {"level", "promoted"}
+    assert x.columns[3:] == chosen and y.columns[3:] == ["sales"]
+    assert x.count() == y.count() == selling.count()
