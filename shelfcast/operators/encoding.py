@@ -15,6 +15,7 @@ from shelfcast.functions.values import as_text, quoted, stacked
 HALF_WEIGHT_ROWS = 100
 SMOOTHING = 10
 
+# Categories become columns. By default, more than this many are taken for a mistake.
 MAX_CATEGORIES = 5_000
 
 Entries = dict[str, list[Row]]
@@ -63,11 +64,13 @@ def fit_target_encoder(days: DataFrame, variables: Sequence[str]) -> DataFrame:
     return means.withColumn("value", F.coalesce(value, "prior"))
 
 
-def _entries(encoder: DataFrame, variables: Sequence[str]) -> Entries:
+def _entries(
+    encoder: DataFrame, variables: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> Entries:
     """Each variable's entries in category order. They become columns, so there must be few."""
-    entries = encoder.where(F.isnotnull("category")).limit(MAX_CATEGORIES + 1).collect()
-    if len(entries) > MAX_CATEGORIES:
-        raise ValueError(f"More than {MAX_CATEGORIES} categories are too many to encode as columns")
+    entries = encoder.where(F.isnotnull("category")).limit(max_categories + 1).collect()
+    if len(entries) > max_categories:
+        raise ValueError(f"More than {max_categories} categories are too many to encode as columns")
     entries.sort(key=lambda entry: entry.category)
     return {name: [entry for entry in entries if entry.variable == name] for name in variables}
 
@@ -116,34 +119,53 @@ def _target_encodings(entries: Entries) -> list[Column]:
     return encodings
 
 
-def add_indicators(rows: DataFrame, vocabulary: DataFrame, variables: Sequence[str]) -> DataFrame:
+def add_indicators(
+    rows: DataFrame,
+    vocabulary: DataFrame,
+    variables: Sequence[str],
+    max_categories: int = MAX_CATEGORIES,
+) -> DataFrame:
     """Add a 0/1 column per category; an unseen category leaves all of its variable's at 0.
 
     Column names cannot differ in case alone and are awkward with dots or blanks, so they are
     simplified. The exact ``<variable>_<category>`` is kept as metadata for ``feature_columns``.
+    More than ``max_categories`` in all are refused, here and in the other pooled encoders.
     """
-    entries = _entries(vocabulary, variables)
+    entries = _entries(vocabulary, variables, max_categories)
     return _add_slots(rows, entries).select(*rows.columns, *_indicators(entries, rows.columns))
 
 
 def add_target_encodings(
-    rows: DataFrame, encoder: DataFrame, variables: Sequence[str]
+    rows: DataFrame,
+    encoder: DataFrame,
+    variables: Sequence[str],
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Add ``<variable>_te`` columns; an unseen category gets the prior."""
-    entries = _entries(encoder, variables)
+    entries = _entries(encoder, variables, max_categories)
     return _add_slots(rows, entries).select(*rows.columns, *_target_encodings(entries))
 
 
 def encode_matrix(
-    matrix: DataFrame, encoder: DataFrame, variables: Sequence[str] = tuple(POOLED_CATEGORIES)
+    matrix: DataFrame,
+    encoder: DataFrame,
+    variables: Sequence[str] = tuple(POOLED_CATEGORIES),
+    max_categories: int = MAX_CATEGORIES,
 ) -> DataFrame:
     """Replace the categories of a feature matrix by both their target encodings and indicators."""
-    entries = _entries(encoder, variables)
+    entries = _entries(encoder, variables, max_categories)
     kept = [name for name in matrix.columns if name not in variables]
     indicators = _indicators(entries, [*kept, *map(target_encoding_name, variables)])
     return _add_slots(matrix, entries).select(*kept, *_target_encodings(entries), *indicators)
 
 
+def calendar_columns(matrix: DataFrame) -> list[str]:
+    """The columns of an encoded matrix that depend on the day alone."""
+    encodings = set(map(target_encoding_name, POOLED_CATEGORIES))
+    indicators = {field.name for field in matrix.schema if "feature" in field.metadata}
+    return [name for name in matrix.columns if name in encodings | indicators]
+
+
 def _one_hot_digits(slot: Column, n_categories: Column) -> Column:
     zeros = F.repeat(F.lit("0"), n_categories)
     return F.when(slot > 0, F.overlay(zeros, F.lit("1"), slot.cast("int"))).otherwise(zeros)
