@@ -1,12 +1,12 @@
 """Folders and small marker files on whichever file system a path belongs to."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc}"
+_WRITTEN_BY_SPARK = ("part-*", "_SUCCESS", "_temporary", ".*.crc")
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -43,22 +43,38 @@ def count_files(spark: SparkSession, folder: str, pattern: str) -> int:
     return len(file_system.listStatus(location, matching))
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output location that holds anything but the files of one earlier Spark write."""
-    if count_files(spark, path, _WRITTEN_BY_SPARK) < count_files(spark, path, "*"):
+def check_replaceable(spark: SparkSession, path: str, also: Sequence[str] = ()) -> None:
+    """Refuse an output location that holds anything but the files of one earlier Spark write.
+
+    ``also`` names further entries that an earlier result may have.
+    """
+    expected = "{" + ",".join([*_WRITTEN_BY_SPARK, *also]) + "}"
+    if count_files(spark, path, expected) < count_files(spark, path, "*"):
         raise FileExistsError(f"{path} holds files that are not an earlier result; choose another")
 
 
+class NewFolder:
+    """A folder with a random name that this object has made, and which it alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new, random name below ``parent`` and remove that folder afterwards."""
-    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, folder)
-    file_system.mkdirs(location)
+    folder = NewFolder(spark, parent, "scratch")
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,12 +1,19 @@
 """The inputs of the jobs, each read from whichever format its location holds."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import files, schemas
+from shelfcast.columns import ROW_KEY
+from shelfcast.functions.values import all_present
+from shelfcast.sources import schemas
 from shelfcast.sources.csv_files import read_csv
 from shelfcast.sources.parquet import read_table
+from shelfcast.sources.revised_table import RevisedTable
 from shelfcast.sources.sqlite import list_tables, read_database_table
 
+logger = logging.getLogger(__name__)
+
 DATABASE_SUFFIXES = (".db", ".sqlite", ".sqlite3")
 
 TABLE_SCHEMAS = {
@@ -42,10 +49,23 @@ def load(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_history(
-    spark: SparkSession, path: str, schema: schemas.Schema = schemas.MODEL_INPUT
+    spark: SparkSession,
+    path: str,
+    schema: schemas.Schema = schemas.MODEL_INPUT,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read daily rows: comma-separated if the file or folder ends in ``.csv``, else Parquet."""
+    """Read daily rows, and warn of those that lack a store, item or date and so go unused.
+
+    ``path`` is a comma-separated file or folder whose name ends in ``.csv``, the output of a job
+    that keeps a panel current, or a Parquet table. ``multiline`` allows line breaks inside quoted
+    fields, at the price that one task reads a whole file.
+    """
     if path.rstrip("/").endswith((".csv", ".csv.gz")):
-        # A folder written by Spark has many files, so it stays parallel even with line breaks.
-        return read_csv(spark, path, schema, multiline=files.exists(spark, f"{path}/_SUCCESS"))
-    return read_table(spark, path, schema)
+        rows = read_csv(spark, path, schema, multiline=multiline)
+    elif (kept_current := RevisedTable(spark, f"{path}/panel")).revision() >= 0:
+        rows = schemas.conform(kept_current.read(), schema, path)
+    else:
+        rows = read_table(spark, path, schema)
+    if n_keyless := rows.where(~all_present(ROW_KEY)).count():
+        logger.warning("%d rows of %s lack a store, item or date and are left out", n_keyless, path)
+    return rows

@@ -1,4 +1,4 @@
-"""The model store: a Parquet table with one row per series.
+"""The model store: a table with one row per series.
 
 A row holds the series' trees together with its encoders, so the two cannot get out of step.
 
@@ -12,31 +12,48 @@ A row holds the series' trees together with its encoders, so the two cannot get
 ``features``, ``events``
     The ordered inputs and the event vocabulary of the fit. Scoring needs neither, and imported
     models may lack them.
+
+Saving writes a new revision beside the live one and then switches to it, so a stop at any moment
+leaves a whole store. A plain Parquet table of models can be loaded too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import series_label
-from shelfcast.sources.parquet import read_table, write_table
+from shelfcast.sources.files import check_replaceable
+from shelfcast.sources.parquet import read_table
+from shelfcast.sources.revised_table import SUBFOLDERS, RevisedTable
 from shelfcast.sources.schemas import MODELS, conform
-from shelfcast.workspace import SMALL_ROW_GROUPS
 
 _FIT_DETAILS = {"features": "array<string>", "events": "array<string>"}
 
 
 def load_models(spark: SparkSession, path: str) -> DataFrame:
     """Read the store."""
+    revised = RevisedTable(spark, path)
     try:
-        stored = read_table(spark, path)
+        stored = revised.read() if revised.revision() >= 0 else read_table(spark, path)
     except FileNotFoundError as error:
         raise FileNotFoundError(f"No trained models at {path}") from error
     absent = {name: F.lit(None) for name in _FIT_DETAILS if name not in stored.columns}
     return conform(stored.withColumns(absent), {**MODELS, **_FIT_DETAILS}, path)
 
 
+def check_model_location(spark: SparkSession, path: str) -> None:
+    """Refuse a location that holds anything but an earlier store."""
+    check_replaceable(spark, path, also=SUBFOLDERS)
+
+
 def save_models(models: DataFrame, path: str) -> DataFrame:
-    """Write the store in place of an earlier one and return it as loaded again."""
+    """Make ``models`` the content of the store and return it as loaded again."""
+    spark = models.sparkSession
+    check_model_location(spark, path)
     labelled = models.withColumn("series", series_label())
-    write_table(labelled.select(*MODELS, *_FIT_DETAILS), path, **SMALL_ROW_GROUPS)
-    return load_models(models.sparkSession, path)
+    RevisedTable(spark, path).replace(labelled.select(*MODELS, *_FIT_DETAILS))
+    return load_models(spark, path)
+
+
+def store_version(models: DataFrame) -> str:
+    """A digest of everything in the store that a prediction depends on."""
+    return str(models.agg(F.bit_xor(F.xxhash64(*MODELS))).first()[0])

@@ -1,7 +1,6 @@
 """A Parquet table whose partitions can be replaced without ever exposing half a change."""
 
 import json
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,33 +9,48 @@ from pyspark.sql.types import StructType
 
 from shelfcast.columns import ALL
 from shelfcast.sources import files
+from shelfcast.workspace import SMALL_ROW_GROUPS
+
+SUBFOLDERS = ("data", "index")
 
 
 class RevisedTable:
-    """A table partitioned by the week or month of a date column, for one writer at a time.
+    """A table partitioned by the week or month of a date ``column``, for one writer at a time.
 
     A revision writes the periods it changes to a new folder and then publishes a small index that
     says where each period now lives. Nothing is overwritten, so a job that stops halfway leaves the
-    previous revision intact. Without ``date_column`` the table is a single period.
+    previous revision intact. Without a ``column`` the table is a single period.
+
+    Folders that this object wrote are removed once the last two revisions do without them. Those
+    of earlier runs are left alone; ``unused_folders`` lists them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, date_column: str | None = None, period: str = "week"
+        self, spark: SparkSession, path: str, column: str | None = None, period: str = "week"
     ):
         self.spark = spark
         self.path = path
-        self.date_column = date_column
+        self.column = column
         self.period = period
+        self._written: list[files.NewFolder] = []
 
     def revision(self) -> int:
         """The number of the latest revision, or -1 before the first."""
         index = self._index()
         return -1 if index is None else index["revision"]
 
+    def label(self) -> str | None:
+        """What the writer noted about the latest revision, such as the version of an input."""
+        return (self._index() or {}).get("label")
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall in. The calendar bounds their number."""
         return [period for (period,) in rows.select(self._period()).distinct().collect()]
 
+    def periods(self) -> list[str]:
+        """The periods that hold rows, in order."""
+        return sorted((self._index() or {}).get("periods", ()))
+
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or only of the given ones."""
         index = self._index()
@@ -56,26 +70,41 @@ class RevisedTable:
             return rows
         return self.read(periods).select(*rows.columns).unionByName(rows)
 
-    def replace(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Make ``rows`` the whole content of the periods they fall in.
-
-        Publishing the latest ``revision`` again changes nothing, so a batch can be replayed.
+    def replace(
+        self,
+        rows: DataFrame,
+        revision: int | None = None,
+        emptied: Collection[str] = (),
+        label: str | None = None,
+    ) -> None:
+        """Make ``rows`` the whole content of the periods they fall in and of those ``emptied``.
+
+        Publishing the latest ``revision`` and ``label`` again changes nothing, so a batch can be
+        replayed.
         """
-        latest = self.revision()
-        revision = latest + 1 if revision is None else revision
-        if revision < latest:
-            raise ValueError(f"{self.path} is already at revision {latest}, past {revision}")
-        if revision == latest:
+        latest = self._index() or {"revision": -1, "periods": {}}
+        revision = latest["revision"] + 1 if revision is None else revision
+        if revision < latest["revision"]:
+            raise ValueError(f"{self.path} is already at revision {latest['revision']}")
+        if (revision, label) == (latest["revision"], latest.get("label")):
             return
-        folder = f"data/{revision}-{uuid.uuid4().hex}"
+        folder = files.NewFolder(self.spark, f"{self.path}/data", str(revision))
+        self._written.append(folder)
         by_period = rows.withColumn("period", self._period())
-        by_period.write.partitionBy("period").parquet(f"{self.path}/{folder}")
-
-        periods = self._index()["periods"] if latest >= 0 and self.date_column else {}
-        periods.update(self._periods_in(folder))
-        index = {"revision": revision, "schema": rows.schema.jsonValue(), "periods": periods}
+        if self.column:
+            # Without this, every task would write a file for every period.
+            by_period = by_period.hint("rebalance", "period")
+        writer = by_period.write.mode("append").options(**SMALL_ROW_GROUPS)
+        writer.partitionBy("period").parquet(folder.path)
+
+        kept = latest["periods"].keys() - set(emptied) if self.column else ()
+        periods = {period: latest["periods"][period] for period in kept}
+        periods.update(self._periods_in(f"data/{folder.name}"))
+        schema = rows.schema.jsonValue()
+        index = {"revision": revision, "label": label, "schema": schema, "periods": periods}
         name = f"{self._n_indexes() + 1}.json"
         files.publish_text(self.spark, f"{self.path}/index", name, json.dumps(index))
+        self._expire(in_use=[*periods.values(), *latest["periods"].values()])
 
     def unused_folders(self) -> list[str]:
         """Folders that later revisions have replaced, for a retention policy to expire."""
@@ -91,10 +120,16 @@ class RevisedTable:
             if folder not in in_use
         )
 
+    def _expire(self, in_use: Collection[str]) -> None:
+        names = {location.split("/")[1] for location in in_use}
+        for folder in [folder for folder in self._written if folder.name not in names]:
+            folder.remove()
+            self._written.remove(folder)
+
     def _period(self) -> Column:
-        if self.date_column is None:
+        if self.column is None:
             return F.lit(ALL)
-        return F.trunc(F.col(self.date_column).cast("date"), self.period).cast("string")
+        return F.trunc(F.col(self.column).cast("date"), self.period).cast("string")
 
     def _periods_in(self, folder: str) -> dict[str, str]:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
@@ -111,3 +146,14 @@ class RevisedTable:
         if latest := self._n_indexes():
             return json.loads(files.read_text(self.spark, f"{self.path}/index/{latest}.json"))
         return None
+
+
+class BucketedTable(RevisedTable):
+    """A revised table whose periods are buckets of a key, for state that has no date."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, n_buckets: int):
+        super().__init__(spark, path, key)
+        self.n_buckets = n_buckets
+
+    def _period(self) -> Column:
+        return F.pmod(F.hash(self.column), F.lit(self.n_buckets)).cast("string")
