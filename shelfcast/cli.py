@@ -22,6 +22,7 @@ COMMANDS = {
     "merge-reports": ingest.merge_reports,
     "clean": research.clean_stage,
     "explore": research.explore,
+    "pivot-items": research.pivot_items,
     "features": research.feature_stage,
     "preselect": research.preselect_stage,
     "research": research.run_stages,
@@ -32,8 +33,11 @@ COMMANDS = {
     "train-missing": retraining.train_missing,
     "train-holdout": retraining.train_with_holdout,
     "tune": retraining.tune,
+    "search-scores": retraining.search_scores,
+    "merge-and-retrain": retraining.merge_and_retrain,
     "evaluate": forecasting.evaluate,
     "forecast": forecasting.forecast_files,
+    "roll-forward": forecasting.roll_forward,
     "retrain-and-forecast": forecasting.retrain_and_forecast,
     "watch-panel": watch.watch_panel,
     "watch-store-totals": watch.watch_store_totals,
@@ -56,11 +60,15 @@ def _summary(function: Callable) -> str:
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
-        if kind in _PARSERS:
+        option = f"--{name.replace('_', '-')}"
+        if kind is bool:
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(option, action=switch, default=parameter.default)
+        elif kind in _PARSERS:
             default = parameter.default
             required = default is parameter.empty
             parser.add_argument(
-                f"--{name.replace('_', '-')}",
+                option,
                 type=_PARSERS[kind],
                 required=required,
                 default=argparse.SUPPRESS,

@@ -5,14 +5,17 @@ price forward fails for a series that starts unsold, so the item's most frequent
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import FIRST_EVENT, NO_EVENT, SECOND_EVENT, SERIES
-from shelfcast.operators.distribution import join_to_series
-from shelfcast.operators.rows import as_categories, distinct_days
+from shelfcast.feature_names import WARM_UP
+from shelfcast.operators.distribution import join_to_series, rows_of
+from shelfcast.operators.rows import as_categories, days_with_run_up, distinct_days
 from shelfcast.sources.schemas import MODEL_INPUT
+from shelfcast.workspace import materialize
 
 UNUSED_IN_RESEARCH = ["state_id", "cat_id", "dept_id", *SECOND_EVENT]
 NUMBERED_CATEGORIES = ["year", "month", "wday"]
@@ -43,8 +46,11 @@ def fill_prices(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     A staple sold everywhere is thereby spread over its stores instead of meeting in one task, and
     the windows that follow reuse the join's partitioning.
     """
+    return _fill_with(days, usual_prices(price_counts(days, within), within), within)
+
+
+def _fill_with(days: DataFrame, usual: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     series_key = [*within, *SERIES]
-    usual = usual_prices(price_counts(days, within), within)
     unpriced = days.where(F.isnull("sell_price")).select(*series_key).distinct()
     fills = join_to_series(unpriced, usual, [*within, "item_id"])
     return (
@@ -59,6 +65,22 @@ def clean_panel(panel: DataFrame, columns: Sequence[str] = tuple(MODEL_INPUT)) -
     return fill_events(fill_prices(distinct_days(panel, columns))).select(*columns)
 
 
+def clean_recent(
+    panel: DataFrame,
+    after: date,
+    n_earlier: int = WARM_UP,
+    columns: Sequence[str] = tuple(MODEL_INPUT),
+) -> DataFrame:
+    """The rows of ``clean_panel`` later than ``after``, and their series' ``n_earlier`` before.
+
+    Prices are still filled from all of history, which is read only for the items that lack one.
+    """
+    days = materialize(days_with_run_up(panel, columns, after, n_earlier))
+    unpriced = days.where(F.isnull("sell_price")).select("item_id").distinct()
+    usual = usual_prices(price_counts(distinct_days(rows_of(panel, unpriced), ["sell_price"])))
+    return fill_events(_fill_with(days, usual)).select(*columns)
+
+
 def clean_for_research(panel: DataFrame) -> DataFrame:
     """The cleaned panel without the columns that carry no signal, with categories as text."""
     columns = [name for name in panel.columns if name not in UNUSED_IN_RESEARCH]

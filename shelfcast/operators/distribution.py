@@ -18,6 +18,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def rows_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys``. With few keys, the others never reach a shuffle."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(*rows.columns)
+
+
 def join_to_series(series: DataFrame, groups: DataFrame, key: Sequence[str]) -> DataFrame:
     """Attach a table with one row per item or store to its series.
 

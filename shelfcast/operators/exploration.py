@@ -1,6 +1,6 @@
 """Trends, seasonality and the structure of the range: the tables behind exploratory charts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from shelfcast.columns import ALL, FIRST_EVENT, NO_EVENT, SERIES, UNKNOWN
 from shelfcast.functions.values import as_text, stacked
 from shelfcast.operators.cleaning import fill_events
 from shelfcast.operators.ordering import running_totals, top_ranked
+from shelfcast.operators.rows import append_all
 
 HIERARCHY = ["state_id", "store_id", "cat_id", "dept_id", "item_id"]
 SEASONS = ["month", "weekday"]
@@ -31,6 +32,27 @@ def mean_sales_by(days: DataFrame, category: str) -> DataFrame:
     )
 
 
+def item_days(days: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Sums per item, date and calendar categories; all item reports follow from them."""
+    return days.groupBy("item_id", "date", *categories).agg(
+        F.sum("sales").alias("sales"),
+        F.count("sales").alias("n_sales"),
+        F.sum("sell_price").alias("prices"),
+        F.count("sell_price").alias("n_prices"),
+    )
+
+
+def item_means(sums: DataFrame, categories: Sequence[str]) -> dict[str, DataFrame]:
+    """``price_trend``, and ``mean_sales_by`` each of the categories, from ``item_days``."""
+    mean_price = F.try_divide(F.sum("prices"), F.sum("n_prices")).alias("mean_price")
+    mean_sales = F.try_divide(F.sum("sales"), F.sum("n_sales")).alias("mean_sales")
+    n_values = F.sum("n_sales").alias("n_values")
+    return {
+        "price_trend": sums.groupBy("item_id", "date").agg(mean_price),
+        **{name: sums.groupBy("item_id", name).agg(n_values, mean_sales) for name in categories},
+    }
+
+
 def _category_means(days: DataFrame, columns: Sequence[str], name: str, value: str) -> DataFrame:
     return (
         days.where(F.isnotnull("sales"))
@@ -106,17 +128,48 @@ def sales_long_tail(days: DataFrame) -> DataFrame:
     )
 
 
-def pivot_top_items(
-    days: DataFrame, n_items: int = 10, by: str = "date", cell: Column | None = None
-) -> DataFrame:
-    """The best-selling items side by side: ``item_1`` is the best, and absent cells are null.
-
-    A cell is the item's total sales per ``by``, or another aggregate such as its mean price.
-    """
+def pivot_top_items(days: DataFrame, n_items: int = 10) -> DataFrame:
+    """Daily sales of the best sellers side by side: ``item_1`` is the best; gaps are null."""
     best = top_ranked(_item_totals(days), _best_sellers_first(), n_items).select(
         "item_id", F.concat(F.lit("item_"), F.col("ranking") + 1).alias("heading")
     )
-    headings = [f"item_{place}" for place in range(1, n_items + 1)]
     labelled = days.join(F.broadcast(best), "item_id", "left")
-    side_by_side = labelled.groupBy(by).pivot("heading", headings)
-    return side_by_side.agg(F.sum("sales") if cell is None else cell)
+    return labelled.groupBy("date").pivot("heading", _headings(n_items)).agg(F.sum("sales"))
+
+
+def _headings(n_items: int) -> list[str]:
+    return [f"item_{place}" for place in range(1, n_items + 1)]
+
+
+def sheet_legend(items: DataFrame, per_sheet: int) -> DataFrame:
+    """Each item's ``sheet`` and column ``heading``, in id order, and the sheet's ``first_item``."""
+    numbered = running_totals(items.select("item_id").distinct(), ["item_id"], {"n": F.lit(1)})
+    place = F.col("n") - 1
+    return numbered.select(
+        "item_id",
+        F.floor(place / per_sheet).cast("int").alias("sheet"),
+        F.concat(F.lit("item_"), place % per_sheet + 1).alias("heading"),
+    ).withColumn("first_item", F.min("item_id").over(Window.partitionBy("sheet")))
+
+
+def pivot_sheets(reports: Mapping[str, DataFrame], legend: DataFrame, per_sheet: int) -> DataFrame:
+    """Set all items side by side, a few to a sheet, so that the columns do not grow with the range.
+
+    Each report has three columns: the item, a bucket such as a date, and the value of that cell.
+    """
+
+    def cells(name: str, report: DataFrame) -> DataFrame:
+        named = report.toDF("item_id", "bucket", "value")
+        return named.withColumns({"report": F.lit(name), **as_text(["bucket"])})
+
+    return (
+        append_all([cells(name, report) for name, report in reports.items()])
+        .join(legend, "item_id")
+        .groupBy("report", "sheet", "bucket", "first_item")
+        .agg(
+            *(
+                F.max(F.when(F.col("heading") == heading, F.col("value"))).alias(heading)
+                for heading in _headings(per_sheet)
+            )
+        )
+    )

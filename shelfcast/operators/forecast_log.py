@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.columns import ROW_KEY
 from shelfcast.functions import errors
 from shelfcast.functions.values import is_finite, series_label, split_series_label, whole_units
 from shelfcast.operators.distribution import broadcast_if_small
@@ -46,9 +47,15 @@ def match_forecasts(days: DataFrame, forecasts: DataFrame, how: str = "inner") -
     return days.withColumn("series", series_label()).join(forecasts, FORECAST_KEY, how)
 
 
-def apply_predictions(days: DataFrame, log: DataFrame) -> DataFrame:
-    """Overwrite sales with the newest forecast where there is one, and mark those rows."""
-    matched = match_forecasts(days, newest_forecasts(usable_forecasts(log)), "left")
+def apply_predictions(days: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Overwrite sales with the forecast where there is one, and mark those rows.
+
+    ``forecasts`` is the result of a forecast job, or a log of runs of which the newest counts.
+    """
+    if "issued_at" in forecasts.columns:
+        matched = match_forecasts(days, newest_forecasts(usable_forecasts(forecasts)), "left")
+    else:
+        matched = days.join(forecasts.select(*ROW_KEY, "prediction"), ROW_KEY, "left")
     overwritten = matched.withColumn("sales", F.coalesce("prediction", "sales"))
     return overwritten.select(*days.columns, F.isnotnull("prediction").alias("predicted"))
 

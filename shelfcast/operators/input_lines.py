@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_KEY
 from shelfcast.operators.cleaning import fill_events, fill_prices
+from shelfcast.operators.distribution import broadcast_if_small
 from shelfcast.operators.rows import latest_by
 from shelfcast.sources.schemas import MODEL_INPUT
 
@@ -50,12 +51,54 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
-    """Every data line with its typed fields and a ``reason`` that is null if the line is good."""
-    text = {name: F.get("texts", at) for at, name in enumerate(MODEL_INPUT)}
+def read_headers(lines: DataFrame, separator: str = ";") -> DataFrame:
+    """Per file, its ``header`` and what that says of the other lines.
+
+    They have ``n_fields``, and the nine needed ones stand at ``places``. ``at_fault`` lists the
+    needed columns that the header does not name exactly once; all, if it is missing or malformed.
+    """
+    first_lines = lines.where(F.col("line_no") == 1).withColumnRenamed("line", "header")
+    well_formed = F.array_join("fields", separator) == F.col("header")
+    names = F.when(well_formed, F.transform("fields", _unquoted)).otherwise(F.array())
+    needed = F.lit(list(MODEL_INPUT))
+
+    def is_at_fault(name: Column) -> Column:
+        return F.size(F.filter("names", lambda given: given == name)) != 1
+
+    return (
+        lines.select("file_name")
+        .distinct()
+        .join(first_lines, "file_name", "left")
+        .withColumn("fields", _split_fields("header", separator))
+        .withColumn("names", names)
+        .select(
+            "file_name",
+            "header",
+            F.size("names").alias("n_fields"),
+            F.transform(needed, lambda name: F.array_position("names", name) - 1).alias("places"),
+            F.filter(needed, is_at_fault).alias("at_fault"),
+        )
+    )
+
+
+def check_lines(
+    lines: DataFrame, separator: str = ";", headers: DataFrame | None = None
+) -> DataFrame:
+    """Every data line with its typed fields and a ``reason`` that is null if the line is good.
+
+    Fields are picked as the ``headers`` of ``read_headers`` say. Without them, a line must be the
+    nine needed fields in their usual order.
+    """
+    places, n_fields, usable = range(len(MODEL_INPUT)), len(MODEL_INPUT), F.lit(True)
+    if headers is not None:
+        lines = lines.join(broadcast_if_small(headers.drop("header")), "file_name")
+        places = [F.col("places")[at].cast("int") for at in places]
+        n_fields, usable = F.col("n_fields"), F.size("at_fault") == 0
+    text = {name: F.get("texts", at) for at, name in zip(places, MODEL_INPUT)}
     faults = {
+        "unusable header": ~usable,
         "stray quote": F.array_join("fields", separator) != F.col("line"),
-        "wrong number of fields": F.size("fields") != len(MODEL_INPUT),
+        "wrong number of fields": F.size("fields") != n_fields,
         **{
             f"malformed {name}": F.isnull(name) & text[name].isNotNull()
             for name, kind in MODEL_INPUT.items()
@@ -70,7 +113,7 @@ def check_lines(lines: DataFrame, separator: str = ";") -> DataFrame:
         .withColumn("texts", _once(F.transform("fields", _unquoted)))
         .withColumns({name: _typed(text[name], kind) for name, kind in MODEL_INPUT.items()})
         .withColumn("reason", reason)
-        .drop("fields", "texts")
+        .drop("fields", "texts", "n_fields", "places", "at_fault")
     )
 
 
@@ -84,7 +127,11 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(*LINE_KEY, "reason", "line")
 
 
-def clean_lines(good: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Cleaned model input, separately per ``within``; the last line for a series and date wins."""
-    winners = latest_by(good, [*within, *ROW_KEY], LINE_KEY)
-    return fill_events(fill_prices(winners.select(*within, *MODEL_INPUT), within))
+def winning_lines(good: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The last line for each series and date, separately per ``within``."""
+    return latest_by(good, [*within, *ROW_KEY], LINE_KEY).select(*within, *MODEL_INPUT)
+
+
+def clean_lines(winners: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Winning lines as model input, with events and prices filled separately per ``within``."""
+    return fill_events(fill_prices(winners, within))

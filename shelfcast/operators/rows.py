@@ -1,7 +1,7 @@
 """Choosing, splitting and re-attaching rows and columns."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql.types import NumericType
 
 from shelfcast.columns import ROW_KEY, SERIES
 from shelfcast.functions.values import all_present, as_text
-from shelfcast.functions.windows import recency
+from shelfcast.functions.windows import recency, whole_series
+from shelfcast.operators.distribution import rows_of
+from shelfcast.workspace import materialize
 
 
 def distinct_days(panel: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -18,7 +20,7 @@ def distinct_days(panel: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     Rows with the same key are exact copies. They collapse in the task that reads them, so a row
     stored a billion times costs the shuffle one row per task. A row without a whole key belongs to
-    no series and is left out.
+    no series and is left out; ``sources.inputs.read_history`` reports how many there are.
     """
     wanted = panel.columns if columns is None else columns
     others = [name for name in wanted if name not in ROW_KEY]
@@ -80,11 +82,40 @@ def drop_earliest_day(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("date") > _earliest_date(rows))
 
 
+def drop_earliest_days(rows: DataFrame, n_days: int) -> DataFrame:
+    """Slide the table forward past the first ``n_days`` dates that it has."""
+    dropped = rows.select("date").distinct().orderBy("date").limit(n_days)
+    return rows.where(F.col("date") > dropped.agg(F.max("date")).scalar())
+
+
 def latest_rows(days: DataFrame, n_rows: int = 100) -> DataFrame:
     """The last rows of every series, numbered backwards in ``recency``."""
     return days.withColumn("recency", recency()).where(F.col("recency") <= n_rows)
 
 
+def days_with_run_up(
+    panel: DataFrame, columns: Sequence[str], after: date, n_earlier: int
+) -> DataFrame:
+    """The ``distinct_days`` later than ``after``, and their series' ``n_earlier`` rows before.
+
+    Nearly all series have those rows within twice as many days. Older history is searched just for
+    the others, so a long gap is bridged although the bulk of the panel is never shuffled.
+    """
+    start = after - timedelta(days=2 * n_earlier)
+    near = materialize(distinct_days(in_period(panel, after=start), columns))
+    n_later = F.count_if(F.col("date") > after)
+    is_short = (n_later > 0) & (F.count("*") - n_later < n_earlier)
+    short = near.groupBy(*SERIES).agg(is_short.alias("is_short")).where("is_short").select(*SERIES)
+    older = distinct_days(rows_of(in_period(panel, until=start), short), columns)
+    n_later = n_later.over(whole_series())
+    return (
+        near.unionByName(older)
+        .withColumn("is_needed", (n_later > 0) & (recency() <= n_later + n_earlier))
+        .where("is_needed")
+        .drop("is_needed")
+    )
+
+
 def as_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mark numbers that are labels, such as months, as categories by storing them as text."""
     return rows.withColumns(as_text(columns))

@@ -6,20 +6,21 @@ sent to Python once rather than once per day.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import EVENT, ROW_KEY, SERIES, SERIES_CATEGORIES
-from shelfcast.feature_names import WARM_UP
+from shelfcast.feature_names import PRICE_LAGS, WARM_UP
 from shelfcast.functions import errors
 from shelfcast.functions.values import whole_units
+from shelfcast.functions.windows import along_series
 from shelfcast.kernels.recursion import forecast_batch
-from shelfcast.operators.cleaning import fill_events
+from shelfcast.operators.cleaning import clean_recent, fill_events
 from shelfcast.operators.distribution import broadcast_if_small
-from shelfcast.operators.rows import keep_earliest_day
+from shelfcast.operators.rows import latest_rows
 from shelfcast.workspace import materialize
 
 HORIZON = 8
@@ -68,6 +69,13 @@ def forecast_from_origins(
     return ready.mapInArrow(forecast, schema).withColumn("prediction", whole_units("model_value"))
 
 
+def is_scorable() -> Column:
+    """Whether a cleaned row has its sales and everything that its history features need."""
+    n_sales = F.count("sales").over(along_series().rowsBetween(-WARM_UP, 0))
+    n_prices = F.count("sell_price").over(along_series().rowsBetween(-PRICE_LAGS, -1))
+    return (n_sales == WARM_UP + 1) & (n_prices == PRICE_LAGS)
+
+
 def _positions_where(condition: Callable[[Column, Column], Column]) -> Column:
     return F.array_compact(F.transform("days", lambda day, at: F.when(condition(day, at), at)))
 
@@ -123,11 +131,15 @@ def forecast_following_day(series: DataFrame, calendar: DataFrame, models: DataF
     return steps.select(*series.drop("days").columns, "date", "prediction")
 
 
-def forecast_next_day(cleaned: DataFrame, calendar: DataFrame, models: DataFrame) -> DataFrame:
-    """Forecast the day after the panel's last date for the series that have a row on that date."""
-    today = cleaned.agg(F.max("date")).scalar()
-    series = pack_series(cleaned, ["sales", "sell_price"])
-    return forecast_following_day(series.where(_last_date() == today), calendar, models)
+def forecast_next_day(panel: DataFrame, calendar: DataFrame, models: DataFrame) -> DataFrame:
+    """Forecast the day after the panel's last date for the series that have a row on that date.
+
+    The panel need not be cleaned: only the last 15 rows of those series are.
+    """
+    today = panel.agg(F.max("date")).first()[0] or date.max
+    columns = [*ROW_KEY, "sales", "sell_price"]
+    recent = clean_recent(panel, today - timedelta(days=1), WARM_UP - 1, columns)
+    return forecast_following_day(pack_series(recent, ["sales", "sell_price"]), calendar, models)
 
 
 def backtest_recursive(cleaned: DataFrame, models: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -162,6 +174,11 @@ def holdout_errors(scored: DataFrame) -> DataFrame:
 
 def evaluate_first_day(cleaned: DataFrame, models: DataFrame) -> DataFrame:
     """The predictions for the earliest date that can be scored, each with their overall ``mae``."""
-    scored = materialize(score_days(cleaned, models).select(*ROW_KEY, "sales", "prediction"))
-    first_day = keep_earliest_day(scored)
-    return first_day.withColumn("mae", first_day.agg(errors.mae()).scalar())
+    modelled = materialize(cleaned.join(models.select(*SERIES), SERIES, "left_semi"))
+    scorable_date = F.when(is_scorable(), F.col("date")).alias("date")
+    first = modelled.select(scorable_date).agg(F.min("date")).first()[0]
+    needed = latest_rows(modelled.where(F.col("date") <= first), WARM_UP + 1)
+    series, origin = pack_series(needed, DAY_FIELDS), F.array(F.lit(WARM_UP))
+    scored = forecast_from_origins(series.where(_last_date() == first), models, origin, horizon=1)
+    scored = materialize(scored.select(*ROW_KEY, "sales", "prediction"))
+    return scored.withColumn("mae", scored.agg(errors.mae()).scalar())

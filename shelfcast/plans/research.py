@@ -29,7 +29,7 @@ from shelfcast.sources import files
 from shelfcast.sources.inputs import DATABASE_SUFFIXES, read_history, table_path
 from shelfcast.sources.parquet import read_table, write_table, write_tables
 from shelfcast.sources.schemas import PANEL, RESEARCH_INPUT, conform
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, run_together
 
 HALVES = ("categorical", "numeric")
 
@@ -42,6 +42,7 @@ STAGE_OUTPUTS = {
 }
 
 SHOWN_DAYS = 100
+EXPLORED_CATEGORIES = [*exploration.SEASONS, *FIRST_EVENT]
 
 
 def clean_stage(spark: SparkSession, panel: str, output: str) -> dict[str, DataFrame]:
@@ -60,19 +61,38 @@ def _exploration_input(spark: SparkSession, source: str) -> DataFrame:
 def explore(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
     """Write every exploratory table. ``source`` is a panel or the folder of the cleaning stage."""
     days = materialize(_exploration_input(spark, source))
-    categories = [*exploration.SEASONS, *FIRST_EVENT]
+    store_days = days.groupBy("store_id", "date", *POOLED_CATEGORIES).agg(
+        F.sum("sales").alias("sales"), F.count("*").alias("n_rows")
+    )
+    by_store, by_item = run_together(
+        spark,
+        partial(materialize, store_days),
+        partial(materialize, exploration.item_days(days, EXPLORED_CATEGORIES)),
+    )
     reports = {
-        "counts": value_counts(days, ["store_id", *POOLED_CATEGORIES]),
-        "sales_trend": exploration.sales_trend(days),
-        "sales_by_item": exploration.sales_trend(days, ["item_id"]),
-        "store_sales_trend": exploration.sales_trend(days, ["store_id"]),
+        "counts": value_counts(by_store, ["store_id", *POOLED_CATEGORIES], weight="n_rows"),
+        "sales_trend": exploration.sales_trend(by_store),
+        "sales_by_item": exploration.sales_trend(by_item, ["item_id"]),
+        "store_sales_trend": exploration.sales_trend(by_store, ["store_id"]),
         "store_sales_by_item": days.select(*ROW_KEY, days["sales"].alias("total_sales")),
-        "price_trend": exploration.price_trend(days),
-        **{name: exploration.mean_sales_by(days, name) for name in categories},
+        **exploration.item_means(by_item, EXPLORED_CATEGORIES),
     }
     return write_tables(reports, output)
 
 
+def pivot_items(
+    spark: SparkSession, source: str, output: str, per_sheet: int = 10
+) -> dict[str, DataFrame]:
+    """Write all items' mean prices and sales side by side as ``sheets``, and their ``legend``."""
+    days = _exploration_input(spark, source)
+    sums = materialize(exploration.item_days(days, EXPLORED_CATEGORIES))
+    legend = write_table(exploration.sheet_legend(sums, per_sheet), f"{output}/legend")
+    means = exploration.item_means(sums, EXPLORED_CATEGORIES)
+    reports = {name: report.drop("n_values") for name, report in means.items()}
+    sheets = write_table(exploration.pivot_sheets(reports, legend, per_sheet), f"{output}/sheets")
+    return {"sheets": sheets, "legend": legend}
+
+
 def research_matrix(cleaned: DataFrame, fit_until: date | None = None) -> DataFrame:
     """History features, indicators and target encodings, with encoders pooled over all series.
 
@@ -160,8 +180,7 @@ def model_each_series(rows: DataFrame, folds: Folds = RESEARCH_FOLDS) -> DataFra
     """Cross-validate and fit every series on the same features; show its last fitted days."""
     features = list(feature_columns(rows).values())
     rows, recipes = training.with_shared_features(rows, features, min_rows=folds.n_test_rows + 1)
-    errors = training.cross_validate(rows, recipes, folds).drop("candidate")
-    return training.fitted_values(rows, recipes, SHOWN_DAYS).join(errors, SERIES)
+    return training.fitted_values(rows, recipes, SHOWN_DAYS, folds)
 
 
 def try_models(

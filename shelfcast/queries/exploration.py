@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ALL, FIRST_EVENT
-from shelfcast.operators import exploration, prices, rows, series, sketches
+from shelfcast.operators import exploration, prices, promotions, rows, series, sketches
 from shelfcast.operators.cleaning import fill_events, fill_prices
-from shelfcast.plans.research import explore
+from shelfcast.plans.research import explore, pivot_items
 from shelfcast.queries.data_folder import load, locate
 from shelfcast.workspace import scratch_path
 
@@ -30,7 +30,8 @@ def _in_report_layout(name: str, table: DataFrame) -> DataFrame:
 
 def eda_report(spark: SparkSession, folder: str) -> DataFrame:
     """All exploratory tables as written by one run, stacked in a common layout."""
-    reports = explore(spark, locate(spark, folder, "daily_panel"), scratch_path(spark, "exploration"))
+    panel, output = locate(spark, folder, "daily_panel"), scratch_path(spark, "exploration")
+    reports = explore(spark, panel, output)
     return rows.append_all([_in_report_layout(name, table) for name, table in reports.items()])
 
 
@@ -86,6 +87,12 @@ def pivot_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.pivot_top_items(_days(spark, folder, "sales"))
 
 
+def pivot_item_means(spark: SparkSession, folder: str) -> DataFrame:
+    """All items' mean prices by date and mean sales by season and event, ten items to a sheet."""
+    panel, output = locate(spark, folder, "daily_panel"), scratch_path(spark, "item-sheets")
+    return pivot_items(spark, panel, output)["sheets"]
+
+
 def sales_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales of the chain and of every state, store, category, department and item."""
     columns = ["sales", "year", "month", *exploration.HIERARCHY]
@@ -150,6 +157,12 @@ def promotion_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return prices.promotion_calendar(load(spark, folder, "sell_prices"))
 
 
+def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each promotion lifted daily sales against the four weeks before it."""
+    wide, calendar = load(spark, folder, "sales_wide"), load(spark, folder, "calendar_days")
+    return promotions.promotion_uplift(promotion_calendar(spark, folder), wide, calendar)
+
+
 def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each item's sales follow price movements within its stores."""
     return prices.price_elasticity(_days(spark, folder, "sales", "sell_price"))

@@ -1,5 +1,6 @@
 """The analyses of ``exploration`` as SQL."""
 
+from shelfcast.queries.ingest_sql import BUILD_PANEL
 from shelfcast.queries.shared_sql import (
     BY_DATE,
     CATEGORIES,
@@ -30,6 +31,18 @@ UNION ALL {each(_COUNTS, f"store_id {CATEGORIES}")}
 UNION ALL {each(_MEANS, "month weekday event_name_1 event_type_1")}
 """
 
+PIVOT_ITEM_MEANS = f"""
+WITH items AS (
+    SELECT item_id, row_number() OVER (ORDER BY item_id) - 1 AS n
+    FROM (SELECT DISTINCT item_id FROM daily_panel)),
+legend AS (SELECT *, min(item_id) OVER (PARTITION BY n // 10) AS first_item FROM items)
+SELECT report, (n // 10)::INT AS sheet, bucket, first_item,
+       {each("max(value) FILTER (n % 10 + 1 = @) AS item_@", numbers(1, 10), ", ")}
+FROM ({EDA_REPORT}) JOIN legend USING (item_id)
+WHERE report IN ('price_trend', 'month', 'weekday', 'event_name_1', 'event_type_1')
+GROUP BY ALL
+"""
+
 SALES_TREND = f"SELECT date, sum(sales)::BIGINT AS total_sales FROM ({DAYS}) GROUP BY ALL"
 
 SALES_BY_ITEM = f"""
@@ -181,6 +194,34 @@ SELECT store_id, item_id, min(wm_yr_wk) AS first_week, max(wm_yr_wk) AS last_wee
 FROM promoted GROUP BY store_id, item_id, run
 """
 
+PROMOTION_UPLIFT = f"""
+WITH promotions AS (
+    SELECT * EXCLUDE (n_weeks), (
+        SELECT min(date::DATE) FROM calendar_days WHERE wm_yr_wk BETWEEN first_week AND last_week
+    ) AS start_date
+    FROM ({PROMOTION_CALENDAR}) SEMI JOIN sales_wide USING (store_id, item_id)),
+days AS (
+    SELECT store_id, item_id, date, wm_yr_wk, sales, EXISTS (
+        SELECT 1 FROM promotions p
+        WHERE p.store_id = b.store_id AND p.item_id = b.item_id
+          AND wm_yr_wk BETWEEN first_week AND last_week) AS promoted
+    FROM ({BUILD_PANEL}) b WHERE date IS NOT NULL AND sales IS NOT NULL),
+pairs AS (
+    SELECT promotions.*, sales, wm_yr_wk BETWEEN first_week AND last_week AS is_inside,
+           NOT promoted AND start_date - date BETWEEN 1 AND 28 AS is_base
+    FROM promotions LEFT JOIN days USING (store_id, item_id)),
+totals AS (
+    SELECT * EXCLUDE (sales, is_inside, is_base),
+           count(*) FILTER (is_inside) AS promo_days,
+           coalesce(sum(sales) FILTER (is_inside), 0)::BIGINT AS promo_units,
+           count(*) FILTER (is_base) AS base_days,
+           coalesce(sum(sales) FILTER (is_base), 0)::BIGINT AS base_units
+    FROM pairs GROUP BY ALL)
+SELECT *, if(promo_days > 0 AND base_units > 0,
+             promo_units / promo_days / (base_units / base_days), NULL) AS uplift
+FROM totals
+"""
+
 PRICE_ELASTICITY = f"""
 WITH centred AS (
     SELECT store_id, item_id, ln(sales) - avg(ln(sales)) OVER s AS y,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import POOLED_CATEGORIES
 from shelfcast.feature_names import PRICE_LAGS, SALES_LAGS
 from shelfcast.functions.values import series_label
-from shelfcast.operators import encoding, features, folds
+from shelfcast.operators import encoding, features, folds, prices
 from shelfcast.operators.cleaning import clean_panel, fill_events, fill_prices
 from shelfcast.operators.rows import distinct_days, temporal_split
 from shelfcast.plans.encoders import apply_encoders, fit_encoders
@@ -37,6 +37,11 @@ def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.add_rolling(_days(spark, folder, "sales"), "sales", SALES_LAGS).drop("sales")
 
 
+def price_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every panel row's promotion, price change and price level features."""
+    return prices.price_features(_days(spark, folder, "sell_price"))
+
+
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The production feature rows: label, categories, sales and the 67 history features."""
     matrix = features.feature_matrix(clean_panel(load(spark, folder, "daily_panel")))

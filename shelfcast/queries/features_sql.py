@@ -144,3 +144,20 @@ FROM (SELECT store_id, item_id, rule, avg(abs(sales - trunc(prediction))) AS cv_
       FROM tested UNPIVOT (prediction FOR rule IN (last, weekly, recent_mean, training_mean))
       GROUP BY ALL)
 """
+
+PRICE_FEATURES = f"""
+WITH known AS (
+    SELECT store_id, item_id, date,
+           if(isfinite(sell_price) AND sell_price > 0, sell_price, NULL) AS price
+    FROM ({DAYS})),
+compared AS (
+    SELECT *, price <> lag(price IGNORE NULLS) OVER w AS changed,
+           max(price) OVER (w RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+               AS regular_price
+    FROM known WINDOW w AS ({BY_DATE}))
+SELECT store_id, item_id, date, regular_price, price / regular_price AS price_ratio,
+       (price < regular_price)::INT AS on_promotion,
+       (date - max(if(changed, date, NULL)) OVER ({BY_DATE}))::INT AS days_since_change,
+       price / avg(price) OVER (PARTITION BY item_id, date) AS chain_ratio
+FROM compared
+"""

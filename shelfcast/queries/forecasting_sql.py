@@ -63,6 +63,13 @@ SELECT store_id, item_id, date, step, prediction
 FROM ({recursive_steps(filled(_WINNING_LINES), "pos = 16")})
 """
 
+FORECAST_INTO_PANEL = f"""
+SELECT store_id, item_id, date, event_name_1, month, sell_price, wday, weekday,
+       coalesce(prediction, sales) AS sales, step, step IS NOT NULL AS predicted
+FROM ({_WINNING_LINES}) LEFT JOIN ({FORECAST_FROM_FILES}) USING (store_id, item_id, date)
+QUALIFY dense_rank() OVER (ORDER BY date) > 8
+"""
+
 _MONTH_STARTS = f"""
 SELECT *, date = min(date) OVER (PARTITION BY store_id, item_id, date_trunc('month', date))
     AS starts_month

@@ -91,5 +91,6 @@ def read_forecast_files(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel after merging the day-end reports, with what happened to each row."""
     panel, reports = locate(spark, folder, "daily_panel"), locate(spark, folder, "sales_feed")
-    merged = ingest.merge_reports(spark, panel, reports, scratch_path(spark, "merged-panel"))
+    calendar, output = locate(spark, folder, "calendar_days"), scratch_path(spark, "merged-panel")
+    merged = ingest.merge_reports(spark, panel, reports, calendar, output, keep_undated=True)
     return merged.select(*ROW_KEY, "sales", "sell_price", "report_id", "action")

@@ -78,6 +78,11 @@ def tune_series_models(spark: SparkSession, folder: str) -> DataFrame:
     return retraining.tune(spark, history, models, TRAINING_END)
 
 
+def search_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search in full: every setting's error in every fold, with mean, spread and rank."""
+    return retraining.search_scores(spark, locate(spark, folder, HISTORY), TRAINING_END)
+
+
 def retrain_models(spark: SparkSession, folder: str) -> DataFrame:
     """The report of a production retraining: one row per series."""
     history, models = locate(spark, folder, HISTORY), scratch_path(spark, "models")
@@ -90,6 +95,13 @@ def train_missing_models(spark: SparkSession, folder: str) -> DataFrame:
     return retraining.train_missing(spark, panel, models, scratch_path(spark, "models"))
 
 
+def merge_and_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """How each stored model did on the newly reported days, and which were retrained for it."""
+    tables = ("daily_panel", "sales_feed", "calendar_days", "series_models")
+    inputs = [locate(spark, folder, name) for name in tables]
+    return retraining.merge_and_retrain(spark, *inputs, scratch_path(spark, "refresh"))
+
+
 def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The last eight days of the year, forecast recursively by freshly trained models."""
     history, output = locate(spark, folder, HISTORY), scratch_path(spark, "cycle")

@@ -9,8 +9,10 @@ import pytest
 
 from shelfcast.operators import input_lines, rows
 from shelfcast.plans import ingest
-from shelfcast.sources.schemas import PANEL, SALES_REPORTS, TEXT_LINES
-from tests.support import assert_same_rows, day, frame, save, series_rows, tuples
+from shelfcast.sources.inputs import read_history
+from shelfcast.sources.parquet import read_table
+from shelfcast.sources.schemas import CALENDAR, PANEL, SALES_REPORTS, TEXT_LINES, SchemaError
+from tests.support import assert_same_rows, calendar_row, day, frame, save, series_rows, tuples
 
 CUTOFF = date(2015, 11, 30)
 
@@ -78,20 +80,63 @@ def report(report_id, number, sales, price=None):
 
 def test_merging_is_repeatable_and_ignores_an_outdated_report(spark, tmp_path):
     panel = save(tmp_path / "panel.parquet", series_rows([1, 2]))
+    calendar = save(tmp_path / "calendar.parquet", [calendar_row(day(40))], CALENDAR)
     output = str(tmp_path / "out")
-    first = [report(5, 1, 20), report(6, 40, 30, 1.5), report(7, 0, None)]
+    first = [report(5, 1, 20), report(6, 40, 30, 1.5), report(7, 0, None), report(9, 41, 3)]
     first = save(tmp_path / "first.parquet", first * 2, SALES_REPORTS)
     late = save(tmp_path / "late.parquet", [report(4, 1, 99), report(8, 40, 31)], SALES_REPORTS)
     shown = ("sales", "sell_price", "action", "weekday")
     expected = [(1, 2.5, "kept", "Monday"), (20, None, "updated", "Tuesday")]
 
     for _ in range(2):
-        merged = ingest.merge_reports(spark, panel, first, output)
-        assert tuples(merged, *shown) == [*expected, (30, 1.5, "inserted", None)]
-    merged = ingest.merge_reports(spark, panel, late, output)
-    assert tuples(merged, *shown) == [*expected, (31, None, "updated", None)]
+        merged = ingest.merge_reports(spark, panel, first, calendar, output)
+        assert tuples(merged, *shown) == [*expected, (30, 1.5, "inserted", "Saturday")]
+    merged = ingest.merge_reports(spark, panel, late, calendar, output)
+    assert tuples(merged, *shown) == [*expected, (31, None, "updated", "Saturday")]
     set_aside = ingest.quarantine_table(spark, output).read()
-    assert tuples(set_aside, "report_id", "reason") == [(7, "missing sales")]
+    reasons = tuples(set_aside, "report_id", "reason")
+    assert reasons == [(7, "missing sales"), (9, "no calendar day")]
+    assert read_history(spark, output, PANEL).dropna(subset=["d", "wm_yr_wk", "year"]).count() == 3
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    usual = "date;store_id;item_id;event_name_1;month;sell_price;wday;weekday;sales"
+    backwards = ";".join(['"a;b"', *usual.split(";")[::-1]])
+    files = {
+        "reversed": [backwards, "x;7;Mon;1;2.5;3;;I;S;2016-03-14"],
+        "usual": [usual, "2016-03-14;S;I;;3;2.5;1;Mon;7", "2016-03-14;S;I;;3;2.5;1;Mon;7;extra"],
+        "wrong": [usual.replace("month", "wday"), "2016-03-14;S;I;;3;2.5;1;Mon;7"],
+    }
+    numbered = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, lines in files.items()
+        for number, line in enumerate(lines, start=1)
+    ]
+    lines, output = frame(spark, numbered, TEXT_LINES), str(tmp_path)
+
+    row = (date(2016, 3, 14), "S", "I", None, 3, 2.5, 1, "Mon", 7)
+    good = ingest.accept_by_header(lines, output)
+    assert tuples(good) == [(name, 2, files[name][0], *row) for name in ("reversed", "usual")]
+    assert tuples(read_table(spark, f"{output}/quarantine"), "file_name", "line_no", "reason") == [
+        ("usual", 3, "wrong number of fields"),
+        ("wrong", 2, "unusable header"),
+    ]
+    unusable = read_table(spark, f"{output}/unusable_files")
+    assert tuples(unusable, "file_name", "at_fault") == [("wrong", ["month", "wday"])]
+    with pytest.raises(SchemaError, match="wrong does not name month, wday exactly once"):
+        ingest.accept_by_header(lines.where("file_name = 'wrong'"), output)
+    assert ingest.accept_by_header(lines.limit(0), output).isEmpty()
+
+
+def test_history_rows_without_a_key_are_reported_and_readers_leave_the_session_alone(
+    spark, tmp_path, caplog
+):
+    path = save(tmp_path / "panel.parquet", series_rows([1]) + series_rows([2, 3], store=None))
+    session = spark.newSession()
+    settings = session.conf.getAll
+    read_history(session, path)
+    assert "2 rows of" in caplog.text
+    assert session.conf.getAll == settings
 
 
 @pytest.mark.parametrize("separator", [";", "|", "\t"])

@@ -65,5 +65,5 @@ def test_the_series_of_a_staple_item_are_joined_by_many_tasks(large):
 
 
 def test_daily_rows_are_not_shuffled_while_the_panel_is_built(spark, awkward_folder):
-    panel = raw_tables.assemble_panel(*(load(spark, awkward_folder, name) for name in RAW_TABLES))
+    panel = raw_tables.PanelSource(*(load(spark, awkward_folder, t) for t in RAW_TABLES)).rows()
     assert "Exchange hashpartitioning" not in plan_of(panel)

@@ -1,19 +1,17 @@
 """Scoring and recursive forecasts with hand-written models."""
 
-from datetime import datetime
-
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_KEY
-from shelfcast.functions.values import series_label
 from shelfcast.kernels import recursion
 from shelfcast.operators import scoring
-from shelfcast.operators.cleaning import clean_panel
+from shelfcast.operators.cleaning import clean_panel, clean_recent
 from shelfcast.operators.forecast_log import apply_predictions
 from shelfcast.plans import forecasting
 from shelfcast.queries.forecasting import score_series
 from shelfcast.queries.forecasting_sql import SCORE_SERIES
+from shelfcast.sources.model_store import load_models, save_models
 from shelfcast.sources.parquet import read_table
 from shelfcast.sources.schemas import MODELS
 from shelfcast.workspace import materialize
@@ -70,9 +68,7 @@ def test_recursion_equals_scoring_a_day_and_writing_it_back(spark):
     days = cleaned = materialize(clean_panel(frame(spark, series_rows([3, 9, 1] * 6))))
     for number in (15, 16, 17):
         scored = scoring.score_days(days, models).where(F.col("date") == day(number))
-        issued = F.lit(datetime(2015, 1, 1)).alias("issued_at")
-        log = scored.select(series_label().alias("series"), "date", issued, "prediction")
-        days = materialize(apply_predictions(days, log).drop("predicted"))
+        days = materialize(apply_predictions(days, scored).drop("predicted"))
     stepwise = days.where(F.col("date") >= day(15)).withColumnRenamed("sales", "prediction")
     at_once = scoring.forecast_recursive(cleaned, models)
     assert tuples(at_once, *ROW_KEY, "prediction") == tuples(stepwise, *ROW_KEY, "prediction")
@@ -108,3 +104,57 @@ def test_evaluation_reads_a_csv_file_and_needs_models(spark, tmp_path):
     assert tuples(forecasting.evaluate(spark, history, models)) == [("S", "I", day(15), 7, 3, 4.0)]
     with pytest.raises(FileNotFoundError, match="No trained models"):
         forecasting.evaluate(spark, history, str(tmp_path / "absent"))
+
+
+def test_only_the_rows_that_scoring_needs_are_cleaned_however_long_the_gap(spark):
+    steady = series_rows([1] * 300, prices=[4.0] * 200 + [9.0] * 99 + [None])
+    gapped = series_rows([2] * 40, item="J") + series_rows([3] * 5, item="J", start=day(295))
+    panel = frame(spark, steady * 2 + gapped + series_rows([5] * 290, item="ended"))
+
+    recent = clean_recent(panel, after=day(297))
+    needed = {"I": range(283, 300), "J": [*range(28, 40), *range(295, 300)]}
+    assert set(tuples(recent, "item_id", "date")) == {
+        (item, day(number)) for item, numbers in needed.items() for number in numbers
+    }
+    assert recent.exceptAll(clean_panel(panel)).isEmpty()
+
+
+def test_evaluation_packs_one_warm_up_and_one_day_per_series(spark, monkeypatch):
+    packed, forecast_from_origins = [], scoring.forecast_from_origins
+
+    def watched(series, *arguments, **options):
+        packed.extend(len(row.days) for row in series.collect())
+        return forecast_from_origins(series, *arguments, **options)
+
+    monkeypatch.setattr(scoring, "forecast_from_origins", watched)
+    rows = series_rows([1] * 9 + [None] + [2] * 90) + series_rows([1] * 99, item="no model")
+    models = frame(spark, [model_row(YESTERDAY)], MODELS)
+    evaluated = scoring.evaluate_first_day(clean_panel(frame(spark, rows)), models)
+    assert tuples(evaluated) == [("S", "I", day(25), 2, 2, 0.0)] and packed == [16]
+    assert scoring.evaluate_first_day(clean_panel(frame(spark, rows[:20])), models).isEmpty()
+
+
+def test_rolling_forward_reads_any_column_order_and_writes_the_forecast_back(spark, tmp_path):
+    models = save(tmp_path / "models.parquet", [model_row(YESTERDAY, base=1.0)], MODELS)
+    file, output = tmp_path / "inbox" / "a.csv", str(tmp_path / "out")
+    input_file(file, series_rows([2] * 15 + [0] * 8))
+    lines = [";".join(["extra", *line.split(";")[::-1]]) for line in file.read_text().splitlines()]
+    file.write_text("\n".join(lines))
+
+    panel = forecasting.roll_forward(spark, str(file.parent), models, output).collect()
+    actual = [(day(number), 2, None, False) for number in range(8, 15)]
+    predicted = [(day(14 + step), 2 + step, step, True) for step in range(1, 9)]
+    assert [(row.date, row.sales, row.step, row.predicted) for row in panel] == actual + predicted
+    stored = frame(spark, series_rows([0] * 17))
+    applied = apply_predictions(stored, read_table(spark, f"{output}/forecast"))
+    assert column(applied, "sales") == [0] * 15 + [3, 4]
+
+
+def test_a_failed_save_leaves_the_earlier_models_in_service(spark, tmp_path):
+    models = load_models(spark, save(tmp_path / "old.parquet", [model_row([], base=1.0)], MODELS))
+    store = str(tmp_path / "store")
+    save_models(models, store)
+    with pytest.raises(Exception, match="disk full"):
+        save_models(models.withColumn("base", F.raise_error("disk full").cast("double")), store)
+    assert tuples(load_models(spark, store), "base") == [(1.0,)]
+    assert tuples(save_models(models.withColumn("base", F.lit(2.0)), store), "base") == [(2.0,)]
