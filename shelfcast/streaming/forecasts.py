@@ -2,76 +2,96 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.columns import ROW_KEY, SERIES
 from shelfcast.functions import errors
 from shelfcast.operators import input_lines, scoring
 from shelfcast.operators.cleaning import price_counts, usual_prices
-from shelfcast.operators.distribution import join_to_series
+from shelfcast.operators.distribution import join_to_series, rows_of
 from shelfcast.operators.forecast_log import match_forecasts, newest_forecasts, usable_forecasts
+from shelfcast.operators.rows import latest_by
 from shelfcast.operators.sales_reports import REPORTED, winning_reports
 from shelfcast.plans.ingest import accept_lines
+from shelfcast.sources.model_store import store_version
 from shelfcast.sources.parquet import read_table, write_table
 from shelfcast.sources.schemas import FORECAST_LOG
 from shelfcast.sources.text_lines import read_lines
-from shelfcast.streaming.job import StreamJob, upsert
+from shelfcast.streaming.job import StreamJob, revise, upsert
 from shelfcast.streaming.reports import ReportJob
-from shelfcast.workspace import run_together
+from shelfcast.workspace import materialize, run_together, scratch_scope
 
 
 class NextDayForecasts(ReportJob):
     """Each series' forecast for the day after its latest report.
 
-    The job carries every series' last 15 days and every item's weekly price counts. A series is
-    scored again when its input changes, be it through its own reports or because other stores'
-    reports have moved the price that fills its gaps.
+    The job carries every series' last 15 days and every item's weekly price counts. A batch scores
+    the series that it reports on, and those with a price gap whose item's usual price it has moved.
+    All series are scored again when the job starts with other models than it last used.
     """
 
     def __init__(self, spark: SparkSession, folder: str, calendar: DataFrame, models: DataFrame):
         super().__init__(spark, folder)
         self.calendar = calendar
         self.models = models
+        self.version = store_version(models)
         self.prices = self.table("price_counts", "week")
-        self.recent = self.table("recent_days")
-        self.forecasts = self.table("forecasts")
+        self.usual = self.table("usual_prices")
+        self.recent = self.state("recent_days")
+        self.forecasts = self.state("forecasts")
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.forecasts.revision() >= 0 and self.forecasts.label() != self.version:
+            with scratch_scope(self.spark):
+                self._score(self.recent.read(), self.forecasts.revision())
+        return super().start(stream, every)
 
     def process(self, batch: DataFrame, revision: int) -> None:
+        reported = self.reported_series(batch)
         days = self.winners.read(self.take_in(batch, revision))
-        weekly = price_counts(days.withColumn("week", F.trunc("date", "week")), ["week"])
         run_together(
             self.spark,
-            lambda: self.prices.replace(weekly, revision),
-            lambda: self.recent.replace(self._recent_days(days), revision),
+            lambda: self._update_prices(days, reported.select("item_id").distinct(), revision),
+            lambda: revise(self.recent, reported, self._recent_days(days, reported), revision),
         )
-        self.forecasts.replace(self._refreshed(self._model_inputs()), revision)
+        due = rows_of(self.recent.read(self.recent.periods_of(reported)), reported)
+        moved = self.usual.read().where(F.col("moved_in") == revision).select("item_id")
+        if not moved.isEmpty():
+            has_gap = F.exists("days", lambda day: day["sell_price"].isNull())
+            affected = rows_of(self.recent.read().where(has_gap), moved)
+            due = due.unionByName(affected.join(reported, SERIES, "left_anti"))
+        self._score(materialize(due), revision)
 
     def result(self) -> DataFrame:
         return self.forecasts.read().select(*ROW_KEY, "prediction")
 
-    def _recent_days(self, days: DataFrame) -> DataFrame:
+    def _recent_days(self, days: DataFrame, reported: DataFrame) -> DataFrame:
         if self.recent.revision() >= 0:
-            carried = self.recent.read().select(*SERIES, F.inline("days"))
-            days = winning_reports(carried.unionByName(days))
-        return scoring.pack_series(days, REPORTED).withColumn("days", scoring.recent_days())
-
-    def _model_inputs(self) -> DataFrame:
-        counts = self.prices.read().groupBy("item_id", "sell_price")
-        usual = usual_prices(counts.agg(F.sum("n_rows").alias("n_rows")))
+            carried = self.recent.read(self.recent.periods_of(reported))
+            days = days.unionByName(carried.select(*SERIES, F.inline("days")))
+        series = scoring.pack_series(winning_reports(rows_of(days, reported)), REPORTED)
+        return series.withColumn("days", scoring.recent_days())
 
+    def _update_prices(self, days: DataFrame, items: DataFrame, revision: int) -> None:
+        """Recount the touched weeks; each usual price notes the revision it ``moved_in``."""
+        weekly = price_counts(days.withColumn("week", F.trunc("date", "week")), ["week"])
+        self.prices.replace(weekly, revision)
+        counts = rows_of(self.prices.read(), items).groupBy("item_id", "sell_price")
+        current = usual_prices(counts.agg(F.sum("n_rows").alias("n_rows")))
+        spells = self.usual.with_stored(current.withColumn("moved_in", F.lit(revision)))
+        spells = spells.groupBy("item_id", "usual_price").agg(F.min("moved_in").alias("moved_in"))
+        self.usual.replace(latest_by(spells, ["item_id"], ["moved_in"]), revision)
+
+    def _score(self, series: DataFrame, revision: int) -> None:
         def filled(day: Column) -> Column:
             return day.withField("sell_price", F.coalesce(day["sell_price"], "usual_price"))
 
-        series = join_to_series(self.recent.read(), usual, ["item_id"])
-        series = series.select(*SERIES, F.transform("days", filled).alias("days"))
-        return series.withColumn("input_digest", F.sha2(F.to_json("days"), 256))
-
-    def _refreshed(self, inputs: DataFrame) -> DataFrame:
-        if self.forecasts.revision() < 0:
-            return scoring.forecast_following_day(inputs, self.calendar, self.models)
-        stored, same_input = self.forecasts.read(), [*SERIES, "input_digest"]
-        changed = inputs.join(stored, same_input, "left_anti")
-        rescored = scoring.forecast_following_day(changed, self.calendar, self.models)
-        return stored.join(inputs, same_input, "left_semi").unionByName(rescored)
+        keys = series.select(*SERIES)
+        inputs = join_to_series(series, self.usual.read().drop("moved_in"), ["item_id"])
+        inputs = inputs.select(*SERIES, F.transform("days", filled).alias("days"))
+        models = rows_of(self.models, keys)
+        forecasts = scoring.forecast_following_day(inputs, self.calendar, models)
+        revise(self.forecasts, keys, forecasts, revision, self.version)
 
 
 class ForecastErrors(ReportJob):
@@ -118,8 +138,10 @@ class LineForecasts(StreamJob):
 
     def process(self, batch: DataFrame, revision: int) -> None:
         good = accept_lines(batch, f"{self.folder}/quarantine/batch={revision}", self.separator)
-        days = input_lines.clean_lines(good, within=["file_name"])
-        forecast = scoring.forecast_recursive(days, self.models, within=["file_name"])
+        per_file = ["file_name"]
+        days = input_lines.clean_lines(input_lines.winning_lines(good, per_file), per_file)
+        models = rows_of(self.models, good.select("store_id").distinct())
+        forecast = scoring.forecast_recursive(days, models, within=per_file)
         write_table(forecast.drop("sales"), f"{self.folder}/forecast/batch={revision}")
 
     def result(self) -> DataFrame:

@@ -1,11 +1,13 @@
 """The streaming jobs. Each delivery is followed by a fresh start, so every test also resumes."""
 
 import itertools
+from collections import defaultdict
 from datetime import datetime, time
 from pathlib import Path
 
 import pytest
 
+from shelfcast.operators import scoring
 from shelfcast.plans.ingest import quarantine_table
 from shelfcast.queries.replays_sql import STREAM_SALES_TREND
 from shelfcast.sources.parquet import read_table
@@ -14,7 +16,7 @@ from shelfcast.sources.schemas import CALENDAR, FORECAST_LOG, MODELS, SALES_REPO
 from shelfcast.streaming import watch
 from shelfcast.streaming.forecasts import FileForecasts
 from shelfcast.streaming.inputs import replay_table, table_stream
-from shelfcast.streaming.reports import StoreTotals
+from shelfcast.streaming.reports import StockBreakWatch, StoreTotals
 from tests.support import (
     assert_same_rows,
     calendar_row,
@@ -138,6 +140,58 @@ def test_late_corrections_join_and_shorten_runs_of_zeros(spark, inbox, output):
     assert status(report(102, 24, -1)) == [(0, None, 0)]
 
 
+@pytest.fixture
+def periods_read(monkeypatch):
+    """For each table name, the stored periods that have been read since it was last cleared."""
+    seen, read = defaultdict(set), RevisedTable.read
+
+    def watched(table, periods=None):
+        wanted = set(table.periods() if periods is None else periods)
+        seen[Path(table.path).name] |= wanted & set(table.periods())
+        return read(table, periods)
+
+    monkeypatch.setattr(RevisedTable, "read", watched)
+    return seen
+
+
+def test_one_correction_reads_only_its_own_week_and_store(spark, inbox, output, periods_read):
+    history = itertools.product("STUV", range(140))
+    inbox.deliver(*(report(n, at, 1, store=store) for n, (store, at) in enumerate(history)))
+    watch.watch_stock_breaks(spark, inbox.path, output)
+    periods_read.clear()
+
+    job = StockBreakWatch(spark, output)
+    correction = table_stream(spark, inbox.deliver(report(999, 139, 0)), SALES_REPORTS)
+    job.start(correction).awaitTermination()
+    assert periods_read["winners"] == {str(day(133))}
+    assert len(periods_read["weeks"]) == 2 and len(periods_read["runs"]) == 1
+    assert tuples(job.result(), "store_id", "zero_run") == list(zip("STUV", [1, 0, 0, 0]))
+
+
+def test_a_batch_uses_only_its_series_models_and_new_models_refresh_all(
+    spark, inbox, calendar, output, tmp_path, monkeypatch
+):
+    def forecasts(base):
+        rows = [model_row([], base=base, store=store) for store in "ST"]
+        models = save(tmp_path / f"models-{base}.parquet", rows, MODELS)
+        result = watch.watch_next_day(spark, inbox.path, calendar, models, output)
+        return tuples(result, "store_id", "date", "prediction")
+
+    def watched(series, models, *arguments, **options):
+        used.append(tuples(models, "store_id"))
+        return forecast_from_origins(series, models, *arguments, **options)
+
+    history = itertools.product("ST", range(15))
+    inbox.deliver(*(report(n, at, 1, 2.0, store) for n, (store, at) in enumerate(history)))
+    forecasts(1.0)
+    used, forecast_from_origins = [], scoring.forecast_from_origins
+    monkeypatch.setattr(scoring, "forecast_from_origins", watched)
+
+    inbox.deliver(report(99, 15, 1, 2.0))
+    assert forecasts(1.0) == [("S", day(16), 1), ("T", day(15), 1)] and used == [[("S",)]]
+    assert forecasts(7.0) == [("S", day(16), 7), ("T", day(15), 7)]
+
+
 def test_a_redelivered_report_is_counted_once(spark, inbox, output):
     very_late = report(1, 0, 5, delay=300)
     watch.watch_late_reports(spark, inbox.deliver(very_late, report(2, 300, None)), output)
