@@ -156,7 +156,8 @@ def gradients(weights: Weights, features: Features, labels: np.ndarray) -> Weigh
         on_gates = on_cell * update / 2, on_cell * old_cell / 2, on_state * squashed / 2
         on_sums = np.concatenate([*on_gates, on_cell * admit], axis=2) * (1 - gates**2)
         on_drive[_BOTH_WAYS, blocks] = on_sums
-        from_state[:, :active], from_cell[:, :active] = on_sums @ weights["state"].mT, on_cell * keep
+        from_state[:, :active] = on_sums @ weights["state"].mT
+        from_cell[:, :active] = on_cell * keep
         slopes["output"] += state.mT @ error
         slopes["state"] += old_state.mT @ on_sums
     slopes["input"] = _inputs(weights, features).T @ on_drive

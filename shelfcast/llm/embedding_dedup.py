@@ -122,7 +122,7 @@ def _link_distinct_vectors(rows: DataFrame, search: CollisionSearch) -> DataFram
 
 
 def _search_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
-    """Rows of a ``node``, the ``n_links`` that one task found for it, and a connected ``anchor``."""
+    """Rows of a ``node``, the ``n_links`` that a task found for it, and a connected ``anchor``."""
     n_planes = F.greatest(F.ceil(F.log2(F.col("count") / search.cell_size)), F.lit(0))
     spaces = store(
         nodes.groupBy("label", "dimension")
@@ -154,12 +154,13 @@ def _search_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    return in_waves(
-        n_waves,
-        lambda wave: tiles.where(F.col("layout") % n_waves == wave)
-        .groupBy(*_CELL, "low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, search), "node long, anchor long, n_links long"),
-    )
+
+    def wave(number: int) -> DataFrame:
+        due = tiles.where(F.col("layout") % n_waves == number).groupBy(*_CELL, "low", "high")
+        schema = "node long, anchor long, n_links long"
+        return due.applyInArrow(lambda tile: _link_tile(tile, search), schema)
+
+    return in_waves(n_waves, wave)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

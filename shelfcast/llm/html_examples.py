@@ -19,7 +19,8 @@ CLUTTER_MARKS = {
     "footer": ("footer", ".footer", ".contentinfo", ".copyright", ".legal"),
     "sidebar": ("aside", ".sidebar", ".side", ".complementary", ".related", ".widget"),
     "links": (".share", ".social", ".tags", ".pagination"),
-    "notice": ("dialog", ".cookie", ".cookies", ".consent", ".notice", ".alert", ".popup", ".hidden"),
+    "consent": (".cookie", ".cookies", ".consent", ".gdpr"),
+    "notice": ("dialog", ".notice", ".alert", ".popup", ".modal", ".hidden"),
     "advert": (".ad", ".ads", ".advert", ".advertisement", ".banner", ".promo", ".sponsored"),
     "form": ("form", ".newsletter", ".subscribe", ".signup", ".search"),
     "comments": (".comment", ".comments", ".replies", ".reply", ".discussion"),
@@ -47,22 +48,23 @@ class PageComposer:
 
     def page(self) -> str:
         """An article, with clutter before, within and after it."""
-        before = self._clutter(0.55, "notice", "header", "menu", "advert")
-        before += self._clutter(0.2, "sidebar", "form")
+        before = self._clutter(0.55, "consent", "header", "menu", "advert")
+        before += self._clutter(0.2, "notice", "sidebar", "form")
         body = self._article() + self._clutter(0.45, "links", "comments")
         if self._chance(0.4):
             body = self._marked(ARTICLE_MARKS, body)
         body += self._clutter(0.4, "sidebar", "advert", "form")
         for _ in range(self.random.randrange(3)):
             body = f"<div>{body}</div>"
-        page = before + body + self._clutter(0.8, "footer") + self._clutter(0.2, "notice")
+        page = before + body + self._clutter(0.8, "footer") + self._clutter(0.2, "consent")
         return f"<html><body>{page}</body></html>" if self._chance(0.85) else page
 
     def _article(self) -> str:
         headline = self._leaf("h1", 12) * self._chance(0.85)
         parts = [f"<header>{headline}</header>" if self._chance(0.15) else headline]
         for _ in range(round(2 ** self.random.uniform(0, 4.5))):
-            parts.append(self._passage() + self._clutter(0.03, "advert", "sidebar", "form", "notice"))
+            parts.append(self._passage())
+            parts.append(self._clutter(0.03, "advert", "sidebar", "form", "notice"))
         if self._chance(0.3):
             tag = self.random.choice(["div", "section"])
             parts[1:] = [f"<{tag}>", *parts[1:], f"</{tag}>"]
@@ -94,7 +96,7 @@ class PageComposer:
             return links
         if kind == "comments":
             return title + self._several(self._comment)
-        if kind in ("form", "notice"):
+        if kind in ("form", "consent", "notice"):
             controls = self._leaf("label", 4) * (kind == "form") + self._leaf("button", 2)
             return prose + controls * self._chance(0.7)
         if kind == "advert":

@@ -64,7 +64,8 @@ def mix_sources(
     sized = sized.select(F.struct("*").alias("row"), _source_key(), "size", parcel)
     parcels = store(sized.groupBy("key", "parcel").agg(F.sum("size").alias("amount")))
     targets = _fill_targets(parcels, weights, max_epochs, budget_share)
-    plan = broadcast_if_small(store(_draw_fractions(parcels, targets, seed)), _MAX_BROADCAST_SOURCES)
+    plan = store(_draw_fractions(parcels, targets, seed))
+    plan = broadcast_if_small(plan, _MAX_BROADCAST_SOURCES)
 
     drawn = F.array_contains("drawn", F.col("parcel"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + F.when(drawn, 1).otherwise(0)).otherwise(0)
@@ -110,7 +111,8 @@ def _fill_targets(
         .join(usable.groupBy(_source_key()).agg(F.sum(weight).alias("weight")), "key", "left")
         .withColumn("weight", F.zeroifnull(weight).cast("double"))
     )
-    corpus_size, all_caps = sources.agg(F.sum("source_size"), F.sum(F.when(weight > 0, cap))).first()
+    totals = sources.agg(F.sum("source_size"), F.sum(F.when(weight > 0, cap)))
+    corpus_size, all_caps = totals.first()
     unclamped = running_totals(
         sources.where(weight > 0),
         [(cap / weight).desc(), "key"],

@@ -37,7 +37,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies, at a weighted similarity of 0.8 on five-word shingles."""
+    """Each document's class of near copies: five-word shingles, weighted similarity 0.8."""
     return near_duplicate_classes(read_corpus_table(spark, folder, "documents"))
 
 
@@ -90,4 +90,5 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
     extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

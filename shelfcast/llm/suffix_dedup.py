@@ -306,7 +306,8 @@ def _cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
         own = slice(bounds[row], bounds[row + 1])
         starts, ends = np.sort(all_starts[own]), np.sort(all_ends[own])
         apart = starts[1:] > ends[:-1]
-        starts, ends = starts[np.append(True, apart)].tolist(), ends[np.append(apart, True)].tolist()
+        starts = starts[np.append(True, apart)].tolist()
+        ends = ends[np.append(apart, True)].tolist()
         content = contents[row].as_py()
         kept = b"".join(content[start:end] for start, end in zip([0, *ends], [*starts, None]))
         results[row] = (list(zip(starts, ends)), kept, kept.decode(errors="ignore"))

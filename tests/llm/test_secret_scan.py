@@ -95,9 +95,9 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_query_digests_the_pattern_matches(spark, medium_folder):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", f"(?ai){assignment}", 2, 6),
+        ("assign", f"(?ai){assign}", 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]

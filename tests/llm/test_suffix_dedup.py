@@ -41,7 +41,9 @@ def assert_right(spark, texts, length, ids=None, **options):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 30]), max_size=30), st.integers(1, 90))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 30]), max_size=30), st.integers(1, 90)
+)
 def test_radix_sort_orders_and_groups_the_repeated_windows(parts, depth):
     content = b"".join(parts) + b"z" * depth
     starts = np.arange(len(content) - depth + 1)
