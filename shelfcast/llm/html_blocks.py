@@ -118,7 +118,11 @@ class _Page:
             self._close()
         if name in VOID_TAGS or attributes.endswith("/"):
             return
-        self.elements.append((name, self.elements[-1][1].union([name], _name_words(attributes))))
+        # What surrounds the main element, and the classes of the whole page, describe its layout
+        # ("with-sidebar") rather than the text.
+        outer = frozenset() if name == "main" else self.elements[-1][1]
+        words = [] if name in ("html", "body") else _name_words(attributes)
+        self.elements.append((name, outer.union([name], words)))
         self.n_open[name] += 1
         self.n_unseen += name in UNSEEN_TAGS
 

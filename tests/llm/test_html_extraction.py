@@ -14,7 +14,8 @@ from shelfcast.llm.queries import page_texts
 from tests.llm.corpus import Writer, with_clashing_columns
 
 # A made-up news page.
-PAGE = """<!DOCTYPE html><html><head><title>Rivers <b>rise</title><style>p{}</style></head><body>
+PAGE = """<!DOCTYPE html><html><head><title>Rivers <b>rise</title><style>p{}</style></head>
+<body class="with-sidebar">
 <div id="cookieNotice">We use cookies to improve your visit. <button>Accept</button></div>
 <header><a href="/">The Valley Post</a><nav><ul><li><a href=a>News</a><li><a href=b>Sport</a></ul>
 </nav></header><main><article><h1>Rivers rise after a week of rain</h1>
