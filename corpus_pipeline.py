@@ -2,9 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return documents again. ``run`` writes every stage's result to the shared checkpoint
-folder and hands the next stage that table.
+folder and hands the next stage that table. From the command line::
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,9 @@ from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.quality import filter_quality
 from shelfcast.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from shelfcast.llm.secret_scan import redact_secrets
+from shelfcast.session import build_session
+from shelfcast.sources.parquet import write_table
+from shelfcast.workspace import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -86,3 +92,18 @@ def _start_stage(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Tune the session, as a stage may run by itself, and leave out any extra columns."""
     tune_for_corpora(spark)
     return docs.select(*DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Run the pipeline and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to write the result as Parquet")
+    options = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        write_table(run(spark, options.folder), options.output)
+
+
+if __name__ == "__main__":
+    main()
