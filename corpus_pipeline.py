@@ -21,7 +21,6 @@ from shelfcast.llm.quality import filter_quality
 from shelfcast.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.session import build_session
-from shelfcast.sources.parquet import write_table
 from shelfcast.workspace import scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -98,11 +97,11 @@ def main() -> None:
     """Run the pipeline and write the packed pieces."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("folder", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="where to write the result as Parquet")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
     options = parser.parse_args()
     spark = build_session()
     with scratch_scope(spark):
-        write_table(run(spark, options.folder), options.output)
+        run(spark, options.folder).write.parquet(options.output)
 
 
 if __name__ == "__main__":
