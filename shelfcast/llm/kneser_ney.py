@@ -29,6 +29,8 @@ from shelfcast.llm.words import WHITE_SPACE, hash_words
 # The discounts for counts of 1, 2 and more, where a language has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 SYMBOLS = b"#*$%&|<>"
+# What an unknown word costs, in nats: about as much as spelling seven arbitrary bytes.
+UNKNOWN_WORD_COST = 40.0
 
 _SEPARATORS = WHITE_SPACE + b'.,;:"()'
 _COUNTING_WAVES = 4
@@ -134,12 +136,11 @@ def log_perplexities(block: pa.Table, fetch: Fetch, order: int) -> Scores:
         own *= count == 1
         count = shorter[at, 0].astype(float)
     uniform = 1 / (by_length[:, 0, 1][doc] - own + 1)
-    unknown = constants[:, -1] / by_length[:, 0, 0] / (by_length[:, 0, 1] + 1)
     n_tokens = tokens.lengths + tokens.n_unknown
 
     def mean_surprise(probabilities: np.ndarray) -> np.ndarray:
         known = np.bincount(doc, np.log(probabilities))
-        return -(known + tokens.n_unknown * np.log(unknown)) / (n_tokens + 1)
+        return (tokens.n_unknown * UNKNOWN_WORD_COST - known) / (n_tokens + 1)
 
     return Scores(
         n_tokens,

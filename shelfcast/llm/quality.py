@@ -52,7 +52,7 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     order: int = 2
-    upper_deviations: float = 5.0
+    upper_deviations: float = 8.0
     lower_deviations: float = 5.0
     min_documents: int = 20
 
