@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -69,6 +70,11 @@ def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def matrix_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists of numbers, with a row per list."""
+    return numbers(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column without nulls as a ragged array of bytes."""
     if len(column) == 0:

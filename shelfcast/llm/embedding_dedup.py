@@ -16,11 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import numbers
+from shelfcast.llm.arrays import matrix_of, numbers
 from shelfcast.llm.components import connected_components, with_roots
 from shelfcast.llm.frames import in_waves, store, store_only_result, waves_for
 from shelfcast.operators.distribution import broadcast_if_small
@@ -163,12 +162,8 @@ def _search_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
     return in_waves(n_waves, wave)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return numbers(pc.list_flatten(lists)).reshape(len(lists), -1)
-
-
 def _unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(embeddings).astype(float)
+    vectors = matrix_of(embeddings).astype(float)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -194,7 +189,7 @@ def _link_tile(tile: pa.Table, search: CollisionSearch) -> pa.Table:
     """
     tile = tile.sort_by("block")
     vectors, copies = _unit_vectors(tile["embedding"]), numbers(tile["copies"])
-    earlier_cells = _matrix(tile["cells"])[:, : tile["layout"][0].as_py()]
+    earlier_cells = matrix_of(tile["cells"])[:, : tile["layout"][0].as_py()]
     n_queries = int((numbers(tile["block"]) == numbers(tile["low"])).sum())
     within_block = tile["low"][0] == tile["high"][0]
 

@@ -8,7 +8,8 @@ candidates, and are linked if their exact weighted Jaccard similarity reaches th
 Three things spare comparisons without losing a link. Equal texts are one node. A text's *slack*,
 the weight of shingles that no other text has over the weight of its others, bounds its similarity
 to any text. And each bucket is first compared with one pivot only: after that, only members that
-are still in different classes, and that the triangle inequality cannot tell apart, meet each other.
+are still in different classes meet each other. They do so in bounded blocks within tasks, which
+return the classes to merge and never pairs of texts.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import bounds_of, from_blobs, owners_of, run_lengths, to_blobs
+from shelfcast.llm.arrays import (
+    bounds_of,
+    from_blobs,
+    matrix_of,
+    numbers,
+    owners_of,
+    ranges,
+    run_lengths,
+    to_blobs,
+)
 from shelfcast.llm.components import connected_components, with_roots
 from shelfcast.llm.frames import parts_for, store, store_only_result, text_or_empty
 from shelfcast.llm.hash_tables import BLOCK_BYTES, Fetch, HashTable, look_up, scatter
@@ -28,6 +38,8 @@ from shelfcast.llm.weighted_minhash import WeightedSampler, shared_weight
 from shelfcast.llm.words import Hashes, hash_windows, hash_words
 
 _LOOKUP_WAVES = 3
+# A member weighs so many bytes more than its shingles, which bounds the members of a block too.
+_LOAD_PER_MEMBER = 8192
 _ROUNDING = 1e-9
 _SKETCH = "node long, total double, slack double, buckets array<long>, keys binary, weights binary"
 
@@ -194,10 +206,10 @@ def _sketch_block(
 
 def _link_classes(sketches: DataFrame, threshold: float) -> DataFrame:
     """The components of the pairs that share a bucket and reach the threshold."""
-    # Two texts are at most 1 / (1 + the sum of their slacks) alike.
-    most_slack = 1 / threshold - 1 + _ROUNDING
     is_link = F.col("similarity") >= threshold - _ROUNDING
-    members = sketches.select("node", "slack", F.explode("buckets").alias("bucket"))
+    load = (F.length("keys") + _LOAD_PER_MEMBER).alias("load")
+    members = sketches.select("node", "slack", load, "buckets")
+    members = members.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
     pivots = store(
         members.groupBy("bucket")
         .agg(F.min(F.struct("slack", "node")).alias("pivot"), F.count("*").alias("n_members"))
@@ -206,53 +218,104 @@ def _link_classes(sketches: DataFrame, threshold: float) -> DataFrame:
     )
     followers = store(
         members.join(pivots, "bucket")
-        .where((F.col("node") != F.col("other")) & (F.col("slack") + F.col("least") <= most_slack))
+        .where(F.col("node") != F.col("other"))
+        .where(F.col("slack") + F.col("least") <= _most_slack(threshold))
         .drop("least")
     )
     to_pivots = store(_compare(followers, sketches))
     classes = connected_components(to_pivots.where(is_link).select("node", "other"))
 
     placed = store(with_roots(followers.join(to_pivots, ["node", "other"]), classes))
-    undecided = store(_undecided_pairs(placed, threshold, most_slack))
-    if undecided.isEmpty():
+    contested = store(_contested_buckets(placed))
+    if contested.isEmpty():
         return classes
-    more = _compare(undecided, sketches).where(is_link).select("node", "other")
-    return connected_components(classes.union(more))
+    merges = _merge_rivals(placed.join(contested, "bucket"), sketches, threshold)
+    return connected_components(classes.union(merges))
 
 
-def _undecided_pairs(members: DataFrame, threshold: float, most_slack: float) -> DataFrame:
-    """The pairs of a bucket's members, from different classes, that no bound rules out.
+def _most_slack(threshold: float) -> float:
+    """Two texts are at most 1 / (1 + the sum of their slacks) alike; this is the sum that links."""
+    return 1 / threshold - 1 + _ROUNDING
 
-    Whole classes are held against each other first, and only those that pass are expanded.
-    """
-
-    def may_link(one: str, other: str) -> Column:
-        a, b = F.col(one), F.col(other)
-        apart = F.greatest(a["lowest"] - b["highest"], b["lowest"] - a["highest"])
-        return (a["slack"] + b["slack"] <= most_slack) & (apart <= 1 - threshold + _ROUNDING)
 
-    def bounds(slack: Column, lowest: Column, highest: Column) -> Column:
-        return F.struct(slack.alias("slack"), lowest.alias("lowest"), highest.alias("highest"))
+def _contested_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several classes; of those with the same members, the first band's.
 
-    slack, similarity = F.col("slack"), F.col("similarity")
-    classes = members.groupBy("bucket", "root").agg(
-        bounds(F.min(slack), F.min(similarity), F.max(similarity))
+    The largest class, ``main``, needs ``n_inner`` blocks and all the others ``n_outer``.
+    """
+    classes = members.groupBy("bucket", "band", "root").agg(
+        F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("cast")
     )
-    rivals = (
-        classes.toDF("bucket", "root", "own")
-        .join(classes.toDF("bucket", "rival", "theirs"), "bucket")
-        .where((F.col("root") < F.col("rival")) & may_link("own", "theirs"))
-        .select("bucket", "root", "rival")
+    largest = F.max(F.struct("load", "root"))
+    plan = F.struct(
+        "band",
+        "bucket",
+        largest["root"].alias("main"),
+        F.ceil(largest["load"] / BLOCK_BYTES).alias("n_inner"),
+        F.ceil((F.sum("load") - largest["load"]) / BLOCK_BYTES).alias("n_outer"),
     )
-    singles = members.select("bucket", "root", "node", bounds(slack, similarity, similarity))
     return (
-        rivals.join(singles.toDF("bucket", "root", "node", "own"), ["bucket", "root"])
-        .join(singles.toDF("bucket", "rival", "other", "theirs"), ["bucket", "rival"])
-        .where(may_link("own", "theirs"))
-        .select("node", "other")
+        classes.groupBy("bucket", "band")
+        .agg(plan.alias("plan"), F.bit_xor("cast").alias("cast"))
+        .where(F.col("plan.n_outer") > 0)
+        .groupBy("cast")
+        .agg(F.min("plan").alias("plan"))
+        .select("plan.*")
+        .drop("band")
     )
 
 
+def _merge_rivals(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of classes that a link joins. Blocks meet pairwise, but not two of the main class."""
+    n_inner, n_outer, lot = F.col("n_inner"), F.col("n_outer"), F.xxhash64("node")
+    is_inner = F.col("root") == F.col("main")
+    block = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    n_partners = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    return (
+        members.join(sketches.drop("slack"), "node")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(lambda tile: _merge_in_tile(tile, threshold), "node long, root long")
+    )
+
+
+def _merge_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compare a block's members with each other, or with another block's, across classes.
+
+    A pair is spared if its slacks or its distances to the pivot rule it out, or if it shares an
+    earlier band, where it has been dealt with.
+    """
+    tile = tile.sort_by("block")
+    keys, bounds = from_blobs(tile["keys"], np.uint64)
+    weights, lengths = from_blobs(tile["weights"], np.float32)[0], np.diff(bounds)
+    columns, spread = np.unique(keys, return_inverse=True)[1], np.zeros(len(keys), np.float32)
+    total, slack, to_pivot = (numbers(tile[name]) for name in ("total", "slack", "similarity"))
+    earlier = matrix_of(tile["buckets"])[:, : tile["band"][0].as_py()]
+    n_queries = int((numbers(tile["block"]) == numbers(tile["low"])).sum())
+    within_block = tile["low"][0] == tile["high"][0]
+
+    roots = numbers(tile["root"]).copy()
+    for row in range(n_queries):
+        others = np.arange(row + 1 if within_block else n_queries, len(tile))
+        others = others[
+            (roots[others] != roots[row])
+            & (slack[others] + slack[row] <= _most_slack(threshold))
+            & (np.abs(to_pivot[others] - to_pivot[row]) <= 1 - threshold + _ROUNDING)
+        ]
+        others = others[(earlier[others] != earlier[row]).all(axis=1)]
+        own, theirs = slice(bounds[row], bounds[row + 1]), ranges(bounds[others], lengths[others])
+        spread[columns[own]] = weights[own]
+        overlaps = np.minimum(spread[columns[theirs]], weights[theirs])
+        spread[columns[own]] = 0
+        both = np.add.reduceat(overlaps, bounds_of(lengths[others])[:-1], dtype=float)
+        linked = others[both / (total[row] + total[others] - both) >= threshold - _ROUNDING]
+        roots[np.isin(roots, roots[linked])] = roots[row]
+    merged = np.flatnonzero(roots != numbers(tile["root"]))
+    return pa.table({"node": tile["root"].take(merged), "root": roots[merged]})
+
+
 def _compare(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """The weighted Jaccard ``similarity`` of each distinct pair of ``node`` and ``other``."""
     vectors = sketches.select("node", F.struct("total", "keys", "weights"))

@@ -76,6 +76,18 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     )
 
 
+def test_classes_that_share_their_buckets_lose_no_link_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.llm.near_duplicates._LOAD_PER_MEMBER", 400_000)
+    writer = Writer()
+    original = writer.text(600)
+    branches = [writer.edit(original, 5) for _ in range(12)]
+    texts = [writer.edit(branch, 1) for branch in branches * 5]
+    expected = classes_by_all_pairs(texts)
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert {row.doc_id: row.class_id for row in rows} == expected
+    assert 5 < len(set(expected.values())) <= 12
+
+
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
