@@ -1,9 +1,9 @@
 """Near-duplicate documents by weighted MinHash over TF-IDF shingles.
 
 A shingle is five consecutive words, in lower case. Its weight in a text is its count there times
-1 + ln((1 + N) / (1 + df)), where df of the corpus' N distinct texts hold it, so boilerplate says
-less about two texts than what only they share. Texts that agree on a band of samples are
-candidates, and are linked if their exact weighted Jaccard similarity reaches the threshold.
+its inverse document frequency over the whole corpus, so boilerplate says less about two texts than
+what only they share. Texts that agree on a band of samples are candidates, and are linked if their
+exact weighted Jaccard similarity reaches the threshold.
 
 Three things spare comparisons without losing a link. Equal texts are one node. A text's *slack*,
 the weight of shingles that no other text has over the weight of its others, bounds its similarity
@@ -13,6 +13,7 @@ return the classes to merge and never pairs of texts.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -44,12 +45,30 @@ _ROUNDING = 1e-9
 _SKETCH = "node long, total double, slack double, buckets array<long>, keys binary, weights binary"
 
 
-def near_duplicate_classes(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    sampler: WeightedSampler = WeightedSampler(),
-) -> DataFrame:
+@dataclass(frozen=True)
+class Likeness:
+    """When two texts are near copies.
+
+    A shingle that a share p of the distinct texts hold has the inverse document frequency
+    1 + ln((1 + smoothing) / (p + smoothing)). Without smoothing, the few edits of a near copy would
+    outweigh the text that it shares, and the more so the more copies there are.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    smoothing: float = 0.01
+    sampler: WeightedSampler = WeightedSampler()
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("The threshold must be in (0, 1] and a shingle have at least one word")
+
+    def inverse_frequency(self, share: np.ndarray) -> np.ndarray:
+        """The weight of one occurrence of shingles that these shares of the texts hold."""
+        return 1 + np.log((1 + self.smoothing) / (share + self.smoothing))
+
+
+def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
     A class is the documents that links connect, and is named after its least ``doc_id``, which is
@@ -59,7 +78,7 @@ def near_duplicate_classes(
     without words are one class. Null ids count as the greatest. If several texts of a class share
     its least id, the one with the least digest is kept; repeats of that row are all marked kept.
     """
-    classes = _classes_of_texts(docs, threshold, shingle_words, sampler)
+    classes = _classes_of_texts(docs, likeness)
     is_kept = F.col("is_keeper") & F.col("doc_id").eqNullSafe(F.col("class_id"))
     return (
         docs.select("doc_id", _digest())
@@ -68,14 +87,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    sampler: WeightedSampler = WeightedSampler(),
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, with all its columns."""
-    keepers = _classes_of_texts(docs, threshold, shingle_words, sampler).where("is_keeper")
+    keepers = _classes_of_texts(docs, likeness).where("is_keeper")
     keepers = keepers.select(F.struct(F.col("class_id").alias("doc_id"), "digest").alias("key"))
     return (
         docs.select(F.struct("*").alias("row"), F.struct("doc_id", _digest()).alias("key"))
@@ -89,12 +103,8 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
 
-def _classes_of_texts(
-    docs: DataFrame, threshold: float, shingle_words: int, sampler: WeightedSampler
-) -> DataFrame:
+def _classes_of_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Per distinct text: ``digest``, ``class_id``, ``class_size`` and ``is_keeper``."""
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be in (0, 1] and a shingle have at least one word")
 
     def compute() -> DataFrame:
         texts = store(
@@ -103,9 +113,8 @@ def _classes_of_texts(
             .select("*", _digest(), F.octet_length("text").alias("n_bytes"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        sketches = _sketch_texts(texts, threshold, shingle_words, sampler)
-        nodes = with_roots(texts.drop("text", "n_bytes"), _link_classes(sketches, threshold))
-        nodes = store(nodes)
+        components = _link_classes(_sketch_texts(texts, likeness), likeness.threshold)
+        nodes = store(with_roots(texts.drop("text", "n_bytes"), components))
         rank = F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest")
         classes = nodes.groupBy("root").agg(
             F.min(rank).alias("keeper"), F.sum("copies").alias("class_size")
@@ -154,16 +163,14 @@ def _document_frequencies(texts: DataFrame, n_bytes: int, size: int) -> HashTabl
     return HashTable(store(counted.groupBy("shard").applyInArrow(merge, schema)), n_shards, width=1)
 
 
-def _sketch_texts(
-    texts: DataFrame, threshold: float, size: int, sampler: WeightedSampler
-) -> DataFrame:
+def _sketch_texts(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The band buckets and the shared shingles of every text that can reach the threshold."""
     n_texts, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
     return look_up(
         texts.select("node", "text"),
-        [_document_frequencies(texts, n_bytes, size)],
-        lambda block: [_windows(block["text"], size).values],
-        partial(_sketch_block, n_texts=n_texts, threshold=threshold, size=size, sampler=sampler),
+        [_document_frequencies(texts, n_bytes, likeness.shingle_words)],
+        lambda block: [_windows(block["text"], likeness.shingle_words).values],
+        partial(_sketch_block, n_texts=n_texts, likeness=likeness),
         _SKETCH,
         deal_by=F.col("node"),
         n_bytes=n_bytes,
@@ -171,27 +178,20 @@ def _sketch_texts(
     )
 
 
-def _sketch_block(
-    block: pa.Table,
-    fetch: Fetch,
-    n_texts: int,
-    threshold: float,
-    size: int,
-    sampler: WeightedSampler,
-) -> pa.Table:
-    (keys, bounds), counts = _shingles(block["text"], size)
+def _sketch_block(block: pa.Table, fetch: Fetch, n_texts: int, likeness: Likeness) -> pa.Table:
+    (keys, bounds), counts = _shingles(block["text"], likeness.shingle_words)
     frequency = np.maximum(fetch(0, keys)[:, 0], 1)
-    weights = (counts * (1 + np.log((1 + n_texts) / (1 + frequency)))).astype(np.float32)
+    weights = (counts * likeness.inverse_frequency(frequency / n_texts)).astype(np.float32)
     is_shared = frequency > 1
     total = np.add.reduceat(weights, bounds[:-1], dtype=float)
     shared = np.add.reduceat(weights * is_shared, bounds[:-1], dtype=float)
-    can_link = shared >= (threshold - _ROUNDING) * total
+    can_link = shared >= (likeness.threshold - _ROUNDING) * total
 
     rows = np.flatnonzero(can_link)
     own = [slice(bounds[row], bounds[row + 1]) for row in rows]
     stored = is_shared & np.repeat(can_link, np.diff(bounds))
     stored_bounds = bounds_of(np.add.reduceat(stored, bounds[:-1], dtype=np.int64)[rows])
-    buckets = [sampler.buckets(keys[part], weights[part]) for part in own]
+    buckets = [likeness.sampler.buckets(keys[part], weights[part]) for part in own]
     return pa.table(
         {
             "node": block["node"].take(rows),

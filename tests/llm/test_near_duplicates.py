@@ -21,7 +21,7 @@ def classes_by_all_pairs(texts):
         words = words_of(text.lower())
         counts[text] = Counter(tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1)))
     frequency = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in frequency.items()}
+    idf = {key: 1 + math.log(1.01 / (n / len(counts) + 0.01)) for key, n in frequency.items()}
     weights = [{key: n * idf[key] for key, n in counts[text].items()} for text in texts]
     totals = [sum(own.values()) for own in weights]
 
@@ -65,6 +65,14 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sizes[36] == len(chain) and 10 < sizes[0] < 36
 
 
+def test_a_large_family_is_not_torn_apart_by_its_own_frequency(spark):
+    writer = Writer()
+    original = writer.text(150)
+    texts = [writer.edit(original, 1) for _ in range(200)] + [f"other {n}" for n in range(10_000)]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert classes.where("class_size = 200 AND doc_id < 200").count() == 200
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     writer = Writer()
     one, other, unnamed = writer.text(300), writer.text(300), writer.text(50)
