@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FIRST_EVENT, POOLED_CATEGORIES, ROW_KEY, SERIES
+from shelfcast.columns import FIRST_EVENT, POOLED_CATEGORIES, ROW_KEY
 from shelfcast.operators import exploration, selection, training
 from shelfcast.operators.cleaning import clean_for_research, clean_panel
 from shelfcast.operators.encoding import encode_matrix, feature_columns, fit_target_encoder
