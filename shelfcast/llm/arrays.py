@@ -115,9 +115,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     """Recut batches that are sorted by an integer column so that none ends inside a group."""
     held = []
     for batch in batches:
-        batch = pa.concat_batches([*held, batch])
         last_group = int(run_lengths(numbers(batch[key]))[0][-1])
-        held = [batch[last_group:]]
-        if last_group:
-            yield batch[:last_group]
-    yield from held
+        if last_group or (held and held[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)

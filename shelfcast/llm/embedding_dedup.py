@@ -26,6 +26,7 @@ from shelfcast.operators.distribution import broadcast_if_small
 
 _QUERIES_PER_STEP = 128
 _PAIRS_PER_STEP = 4096
+_FOUND = "node long, anchor long, n_links long"
 _CELL = ["space", "layout", "cell"]
 
 
@@ -140,24 +141,24 @@ def _search_cells(nodes: DataFrame, search: CollisionSearch) -> DataFrame:
         nodes.join(broadcast_if_small(spaces), ["label", "dimension"]).select(
             "space", "node", "copies", "embedding", cells_of("embedding", "n_planes").alias("cells")
         )
-    ).select("*", F.posexplode("cells").alias("layout", "cell"))
-    crowded = store(
-        placed.groupBy(*_CELL)
-        .agg(F.ceil(F.count("*") / (2 * search.cell_size)).alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiles = (
-        placed.join(broadcast_if_small(crowded), _CELL, "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
+    cells = placed.select("space", F.posexplode("cells").alias("layout", "cell")).groupBy(*_CELL)
+    crowded = cells.agg(F.ceil(F.count("*") / (2 * search.cell_size)).alias("n_blocks"))
+    crowded = broadcast_if_small(store(crowded.where(F.col("n_blocks") > 1)))
+    n_blocks, pair = F.coalesce("n_blocks", F.lit(1)), ("block", "partner")
 
     def wave(number: int) -> DataFrame:
-        due = tiles.where(F.col("layout") % n_waves == number).groupBy(*_CELL, "low", "high")
-        schema = "node long, anchor long, n_links long"
-        return due.applyInArrow(lambda tile: _link_tile(tile, search), schema)
+        layouts = F.lit(list(range(number, n_layouts, n_waves)))
+        return (
+            placed.withColumn("layout", F.explode(F.filter(layouts, lambda n: n < F.size("cells"))))
+            .withColumn("cell", F.get("cells", "layout"))
+            .join(crowded, _CELL, "left")
+            .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .withColumns({"low": F.least(*pair), "high": F.greatest(*pair)})
+            .groupBy(*_CELL, "low", "high")
+            .applyInArrow(lambda tile: _link_tile(tile, search), _FOUND)
+        )
 
     return in_waves(n_waves, wave)
 

@@ -14,6 +14,7 @@ A bucket too large for one task, such as that of a licence, is sorted in parts.
 one of each of its distinct windows, and these are dealt out again by longer cores.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -34,12 +35,11 @@ from shelfcast.llm.arrays import (
     portions,
     ranges,
     run_lengths,
-    to_blobs,
     whole_groups,
 )
 from shelfcast.llm.frames import document_key, store, text_or_empty
 
-RUNS_PER_SORT = 1024
+RUNS_PER_SORT = 256
 SHORTEST_WINDOW = 8
 
 _LONGEST_RUN = 1024
@@ -117,21 +117,27 @@ def equal_suffixes(
     """
     width = min(_DIGIT_BYTES, depth)
     digits = overlapping(data, f"S{width}")
-    starts, firsts = starts.copy(), changes(buckets)
+    word_bytes = math.gcd(width, 8)
+    starts, firsts = _drop_loners(starts, changes(buckets))
     for offset in _digit_offsets(depth, width):
-        digit = digits[starts + offset]
+        digit = digits[offset:][starts]
+        words = digit.view(f"u{word_bytes}").reshape(-1, width // word_bytes)
         groups = np.cumsum(firsts)
         is_split = np.zeros(len(starts) + 1, bool)
-        is_split[groups[changes(digit) & ~firsts]] = True
+        is_split[groups[changes(*words.T) & ~firsts]] = True
         places = np.flatnonzero(is_split[groups])
         order = places[np.lexsort((digit[places], groups[places]))]
         starts[places] = starts[order]
         firsts[places] |= changes(digit[order])
-        in_company = ~(firsts & np.roll(firsts, -1))
-        starts, firsts = starts[in_company], firsts[in_company]
+        starts, firsts = _drop_loners(starts, firsts)
     return starts, firsts
 
 
+def _drop_loners(starts: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    in_company = ~(firsts & np.roll(firsts, -1))
+    return starts[in_company], firsts[in_company]
+
+
 def _sort_buckets(
     stretches: DataFrame, window: int, core: int, runs_per_sort: int, attempt: int
 ) -> DataFrame:
@@ -167,7 +173,9 @@ def _sort_buckets(
         )
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(partial(_sort_parts, window=window), f"{_PLACE}, end long, content binary")
+        .mapInArrow(
+            partial(_sort_parts, window=window, core=core), f"{_PLACE}, end long, content binary"
+        )
     )
 
 
@@ -193,7 +201,7 @@ def _find_runs(
     batches: Iterator[pa.RecordBatch], window: int, core: int
 ) -> Iterator[pa.RecordBatch]:
     """The runs of neighbouring windows with equal cores; ``n_cores`` counts those cores' places."""
-    for batch in (all_[rows] for all_ in batches for rows in _portions(all_)):
+    for batch in _in_portions(batches):
         data, bounds = bytes_of(batch["content"])
         places = _core_places(data, window - core + 1)
         stops = bounds[1:] - window + 1
@@ -226,17 +234,19 @@ def _find_runs(
         )
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[slice]:
-    return portions(batch["content"], _PORTION_BYTES)
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches so small that the arrays with an entry per byte stay in the processor's cache."""
+    return (batch[rows] for batch in batches for rows in portions(batch["content"], _PORTION_BYTES))
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return to_blobs(data[ranges(starts, lengths)], bounds_of(lengths))
+    content, places = data.tobytes(), map(slice, starts.tolist(), (starts + lengths).tolist())
+    return pa.array([content[place] for place in places], pa.binary())
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """One row per listed run, with the bytes of its windows."""
-    for batch in (all_[rows] for all_ in batches for rows in _portions(all_)):
+    for batch in _in_portions(batches):
         data, bounds = bytes_of(batch["content"])
         owner = owners_of(numbers(batch["runs"].value_lengths()))
         first, n_windows, part, is_split = batch["runs"].flatten().flatten()
@@ -252,9 +262,14 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         )
 
 
-def _sort_parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Sort each part of a bucket; of runs with the very same bytes, one stands for all."""
-    for runs in whole_groups(batches, "part"):
+def _sort_parts(
+    batches: Iterator[pa.RecordBatch], window: int, core: int
+) -> Iterator[pa.RecordBatch]:
+    """Sort each part of a bucket, first by where a window has its core and then by its bytes.
+
+    Of runs with the very same bytes, one stands for all.
+    """
+    for runs in whole_groups(_in_portions(batches), "part"):
         data, bounds = bytes_of(runs["content"])
         n_windows = np.diff(bounds) - window + 1
         part = np.cumsum(changes(numbers(runs["part"])))
@@ -264,7 +279,10 @@ def _sort_parts(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
         )
         suffixes = ranges(bounds[standing], n_windows[standing])
         run_of_suffix = np.repeat(standing, n_windows[standing])
-        equal, is_first = equal_suffixes(data, suffixes, part[run_of_suffix], window)
+        to_core = _core_places(data, window - core + 1)[suffixes] - suffixes
+        leading = part[run_of_suffix] * window - to_core
+        order = np.argsort(leading, kind="stable")
+        equal, is_first = equal_suffixes(data, suffixes[order], leading[order], window)
 
         repeated = np.zeros(len(data), bool)
         copied = np.flatnonzero(n_alike[kind] > 1)

@@ -10,8 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import FIRST_EVENT, NO_EVENT, SECOND_EVENT, SERIES
+from shelfcast.columns import FIRST_EVENT, NO_EVENT, ROW_KEY, SECOND_EVENT, SERIES
 from shelfcast.feature_names import WARM_UP
+from shelfcast.functions.values import all_present
 from shelfcast.operators.distribution import join_to_series, rows_of
 from shelfcast.operators.rows import as_categories, days_with_run_up, distinct_days
 from shelfcast.sources.schemas import MODEL_INPUT
@@ -49,20 +50,33 @@ def fill_prices(days: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return _fill_with(days, usual_prices(price_counts(days, within), within), within)
 
 
+def _series_fills(rows: DataFrame, usual: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    unpriced = rows.where(F.isnull("sell_price")).select(*within, *SERIES).distinct()
+    return join_to_series(unpriced, usual, [*within, "item_id"])
+
+
+def _filled(days: DataFrame) -> DataFrame:
+    return days.withColumn("sell_price", F.coalesce("sell_price", "usual_price"))
+
+
 def _fill_with(days: DataFrame, usual: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    series_key = [*within, *SERIES]
-    unpriced = days.where(F.isnull("sell_price")).select(*series_key).distinct()
-    fills = join_to_series(unpriced, usual, [*within, "item_id"])
-    return (
-        days.join(fills, series_key, "left")
-        .withColumn("sell_price", F.coalesce("sell_price", "usual_price"))
-        .select(*days.columns)
-    )
+    with_fills = days.join(_series_fills(days, usual, within), [*within, *SERIES], "left")
+    return _filled(with_fills).select(*days.columns)
 
 
 def clean_panel(panel: DataFrame, columns: Sequence[str] = tuple(MODEL_INPUT)) -> DataFrame:
-    """One row per series and date with ``columns``, events and prices filled."""
-    return fill_events(fill_prices(distinct_days(panel, columns))).select(*columns)
+    """One row per series and date with ``columns``, events and prices filled.
+
+    Each series is gathered as a set of days, which the calendar bounds. That one shuffle drops the
+    copies, serves the price counts and the fill, and leaves the rows ready for series windows.
+    """
+    day = F.struct("date", *(name for name in columns if name not in ROW_KEY))
+    series = panel.where(all_present(ROW_KEY)).groupBy(*SERIES)
+    series = series.agg(F.collect_set(day).alias("days"))
+    prices = series.select("item_id", F.explode("days.sell_price").alias("sell_price"))
+    fills = _series_fills(panel, usual_prices(price_counts(prices)))
+    days = series.join(fills, SERIES, "left").select(*SERIES, "usual_price", F.inline("days"))
+    return fill_events(_filled(days)).select(*columns)
 
 
 def clean_recent(
