@@ -35,11 +35,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def parts_for(amount: float, per_part: float) -> int:
     """How many parts it takes to hold an amount; one at least."""
     return max(math.ceil(amount / per_part), 1)

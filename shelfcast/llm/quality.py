@@ -11,10 +11,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import document_key, store, store_only_result, text_bytes, text_or_empty
+from shelfcast.llm.frames import store, store_only_result, text_or_empty
 from shelfcast.llm.hash_tables import Fetch, look_up
 from shelfcast.llm.kneser_ney import (
     SYMBOLS,
@@ -29,6 +29,8 @@ from shelfcast.operators.distribution import broadcast_if_small
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 _SCORING_WAVES = 6
+# A row weighs so many bytes more than its text, which bounds the rows of a block of empty texts.
+_BYTES_PER_ROW = 64
 # White space, and the bytes that continue a character in UTF-8.
 _UNCOUNTED = WHITE_SPACE + bytes(range(0x80, 0xC0))
 # The upper quartile of a normal distribution, in standard deviations.
@@ -76,10 +78,16 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
     rejected = store(_assess(docs, rules).where(~F.col("kept")).select("doc").distinct())
-    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("doc"))
+    keyed = docs.select(F.struct("*").alias("row"), _row_key())
     return keyed.join(rejected, "doc", "left_anti").select("row.*")
 
 
+def _row_key() -> Column:
+    """Equal for the rows that agree in id, text and language, and so in their verdict."""
+    version = F.xxhash64(text_or_empty(), "lang").alias("version")
+    return F.struct(F.col("doc_id").cast("long").alias("id"), version).alias("doc")
+
+
 def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, score = F.col("n_words"), F.col("log_perplexity")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -117,23 +125,33 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _score(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    n_bytes = text_bytes(docs)
-    model = fit_kneser_ney(docs, rules.order, n_bytes)
-    texts = docs.select(
-        document_key().alias("doc"), "lang", language_code(), text_or_empty().alias("text")
+    """The measures and perplexities of every row.
+
+    The repeats of a row would all meet in one block, so a table that has any is scored without
+    them and they get their scores by a join.
+    """
+    texts = docs.select(_row_key(), "lang", language_code(), text_or_empty().alias("text"))
+    n_bytes, n_repeats = (
+        texts.groupBy("doc")
+        .agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW).alias("size"), F.count("*").alias("n"))
+        .agg(F.zeroifnull(F.sum("size")), F.sum(F.col("n") - 1))
+        .first()
     )
+    model = fit_kneser_ney(docs, rules.order, n_bytes)
+    distinct = texts.distinct() if n_repeats else texts
     measures = ", ".join(f"{name} long" for name in MEASURES)
-    return look_up(
-        texts.join(broadcast_if_small(store(model.languages)), "language"),
+    scored = look_up(
+        distinct.join(broadcast_if_small(store(model.languages)), "language"),
         model.tables,
         partial(keys_to_score, order=rules.order),
         partial(_score_block, rules=rules),
         "doc struct<id: long, version: long>, lang string, language int,"
         f" {measures}, n_tokens long, log_perplexity double, unigram_log_perplexity double",
-        deal_by=F.coalesce("doc.id", "doc.version"),
+        deal_by=F.col("doc"),
         n_bytes=n_bytes,
         max_waves=_SCORING_WAVES,
     ).withColumn("doc_id", F.col("doc.id"))
+    return texts.select("doc").join(scored, "doc") if n_repeats else scored
 
 
 def _score_block(block: pa.Table, fetch: Fetch, rules: QualityRules) -> pa.Table:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from shelfcast.llm import frames, hash_tables, kneser_ney
+from shelfcast.llm import frames, hash_tables, kneser_ney, quality
 from shelfcast.llm.quality import QualityRules, assess_quality, filter_quality
 from shelfcast.llm.queries import document_quality
 from tests.llm.corpus import Writer, documents, with_clashing_columns, words_of
@@ -108,6 +108,20 @@ def test_junk_goes_and_prose_stays_among_odd_rows(spark):
     assert Counter(row.text for row in kept.collect()) == Counter(prose)
 
 
+def test_rows_under_one_id_do_not_meet_in_one_block(spark, monkeypatch):
+    def keys_of_small_block(block, order):
+        if len(block) > 100:
+            raise MemoryError(f"A block of {len(block)} rows")
+        return kneser_ney.keys_to_score(block, order)
+
+    monkeypatch.setattr(hash_tables, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(quality, "keys_to_score", keys_of_small_block)
+    writer = Writer()
+    texts = [writer.text(30)] * 300 + [writer.text(40) for _ in range(300)] + [None] * 300
+    rows = assess_quality(documents(spark, texts, ids=[1] * 900)).collect()
+    assert Counter(row.n_words for row in rows) == {30: 300, 40: 300, 0: 300}
+
+
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_any_word(spark, texts):
     rows = assess_quality(documents(spark, texts)).collect()
