@@ -42,6 +42,7 @@ BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 # The token lengths at which a new class starts.
 LENGTH_CLASSES = (24, 32, 48, 64, 128, 256)
 
+_LEAST_SYMBOLS = 20
 _TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
 _WORTH_A_LOOK = "(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -156,8 +157,9 @@ def _worth_a_look(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 def _tested_tokens(text: str) -> Iterator[tuple[tuple[int, int], Stratum, float]]:
     for match in _TOKEN.finditer(text):
-        if encoded := infer_encoding(match[0]):
-            encoding, symbols = encoded
+        encoding, symbols = infer_encoding(match[0]) or ("", "")
+        # Dashes may make up most of a token, and a few symbols cannot fail any test.
+        if len(symbols) >= _LEAST_SYMBOLS:
             stratum = encoding, bisect_right(LENGTH_CLASSES, len(symbols))
             yield match.span(), stratum, combine(battery(symbols, ENCODINGS[encoding]))
 

@@ -20,6 +20,8 @@ ORDINARY = [
     "1234567890123456789012",
     "abcdefghijklmnopqrstuvwxyz0123456789",
     "-" * 40,
+    "----------1----------",
+    "12-------------------34",
 ]
 
 
