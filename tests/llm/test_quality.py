@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from shelfcast.llm import frames, hash_tables, kneser_ney, quality
+from shelfcast.llm.kneser_ney import keys_to_score
 from shelfcast.llm.quality import QualityRules, assess_quality, filter_quality
 from shelfcast.llm.queries import document_quality
 from tests.llm.corpus import Writer, documents, with_clashing_columns, words_of
@@ -112,7 +113,7 @@ def test_rows_under_one_id_do_not_meet_in_one_block(spark, monkeypatch):
     def keys_of_small_block(block, order):
         if len(block) > 100:
             raise MemoryError(f"A block of {len(block)} rows")
-        return kneser_ney.keys_to_score(block, order)
+        return keys_to_score(block, order)
 
     monkeypatch.setattr(hash_tables, "BLOCK_BYTES", 5000)
     monkeypatch.setattr(quality, "keys_to_score", keys_of_small_block)
