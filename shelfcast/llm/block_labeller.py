@@ -3,7 +3,8 @@
 A block's input is the sum of the vectors of its tag path, the mean of the vectors of its hashed
 words, and a few measures. One LSTM reads the page forward and one backward, so each label rests on
 the whole page (after Leonhardt et al., "Boilerplate Removal using a Neural Sequence Labeling
-Model", 2020). All pages of a batch advance together, one block a step, without padding.
+Model", 2020). The input also reaches the output directly, so clear markup counts however far the
+states have drifted. All pages of a batch advance together, one block a step, without padding.
 """
 
 from collections import Counter
@@ -24,6 +25,8 @@ PATH_WIDTH, WORD_WIDTH, N_MEASURES, STATE_WIDTH = 16, 8, 6, 24
 _PAGES_PER_STEP = 16
 _LEARNING_RATE = 0.02
 _WORD_NOISE = 0.3
+# Mostly none or all: were marks often half hidden, the absence of one would never be trusted.
+_HIDDEN_SHARES = [0] * 7 + [0.3, 1, 1]
 _BOTH_WAYS = np.arange(2)[:, None]
 
 Weights = dict[str, np.ndarray]
@@ -117,6 +120,7 @@ def initial_weights(n_path_names: int, random: np.random.Generator) -> Weights:
         "state": (2, STATE_WIDTH, n_gates),
         "bias": (2, 1, n_gates),
         "output": (2, STATE_WIDTH, 1),
+        "direct": (n_inputs,),
     }
     weights = {name: random.normal(0, 0.1, shape).astype("f4") for name, shape in shapes.items()}
     weights["paths"][0] = 0
@@ -125,7 +129,8 @@ def initial_weights(n_path_names: int, random: np.random.Generator) -> Weights:
 
 def forward(weights: Weights, features: Features, tape: list | None = None) -> np.ndarray:
     """Each block's log odds of being article. A ``tape`` gets what ``gradients`` needs."""
-    drive = _inputs(weights, features) @ weights["input"] + weights["bias"]
+    inputs = _inputs(weights, features)
+    drive = inputs @ weights["input"] + weights["bias"]
     states = np.zeros((2, drive.shape[1], STATE_WIDTH), drive.dtype)
     state = cell = np.zeros((2, len(features.n_blocks), STATE_WIDTH), drive.dtype)
     for blocks in _reading_order(features.n_blocks):
@@ -137,7 +142,7 @@ def forward(weights: Weights, features: Features, tape: list | None = None) -> n
         state = states[_BOTH_WAYS, blocks] = show * np.tanh(cell)
         if tape is not None:
             tape.append((blocks, old_state, old_cell, gates, cell, state))
-    return (states @ weights["output"]).sum(axis=(0, 2))
+    return (states @ weights["output"]).sum(axis=(0, 2)) + inputs @ weights["direct"]
 
 
 def gradients(weights: Weights, features: Features, labels: np.ndarray) -> Weights:
@@ -160,9 +165,10 @@ def gradients(weights: Weights, features: Features, labels: np.ndarray) -> Weigh
         from_cell[:, :active] = on_cell * keep
         slopes["output"] += state.mT @ error
         slopes["state"] += old_state.mT @ on_sums
-    slopes["input"] = _inputs(weights, features).T @ on_drive
+    inputs = _inputs(weights, features)
+    slopes["input"], slopes["direct"] = inputs.T @ on_drive, errors @ inputs
     slopes["bias"] = on_drive.sum(axis=1, keepdims=True)
-    on_inputs = (on_drive @ weights["input"].mT).sum(axis=0)
+    on_inputs = (on_drive @ weights["input"].mT).sum(axis=0) + np.outer(errors, weights["direct"])
     on_paths, on_words, _ = np.split(on_inputs, [PATH_WIDTH, PATH_WIDTH + WORD_WIDTH], axis=1)
     on_words = on_words / features.n_words[:, None].astype(odds.dtype)
     np.add.at(slopes["paths"], features.paths, np.repeat(on_paths, features.n_paths, axis=0))
@@ -198,7 +204,7 @@ def _split_gates(gates: np.ndarray) -> list[np.ndarray]:
 
 def _hide(features: Features, can_hide: np.ndarray, random: np.random.Generator) -> Features:
     """Have each page lose none, some or all of the names that can be hidden, and some words."""
-    shares = random.choice([0, 0, 0, 0.5, 1], size=(len(features.n_blocks), 1))
+    shares = random.choice(_HIDDEN_SHARES, size=(len(features.n_blocks), 1))
     hidden = can_hide & (random.random((len(shares), len(can_hide))) < shares)
     page = np.repeat(owners_of(features.n_blocks), features.n_paths)
     swapped = random.random(len(features.words)) < _WORD_NOISE

@@ -6,7 +6,7 @@ which teaches the labeller to find the article on pages that have none.
 """
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from html import escape
 
 from shelfcast.llm.html_blocks import Block
@@ -62,7 +62,7 @@ class PageComposer:
     def _article(self) -> str:
         headline = self._leaf("h1", 12) * self._chance(0.85)
         parts = [f"<header>{headline}</header>" if self._chance(0.15) else headline]
-        for _ in range(round(2 ** self.random.uniform(0, 4.5))):
+        for _ in range(self._run_length(round(2 ** self.random.uniform(0, 4.5)), 0.03)):
             parts.append(self._passage())
             parts.append(self._clutter(0.03, "advert", "sidebar", "form", "notice"))
         if self._chance(0.3):
@@ -78,15 +78,20 @@ class PageComposer:
         if tag == "table":
             cell = self.random.choice(["td", "td", "th"])
             return f"<table><tr>{self._several(lambda: self._leaf(cell, 8))}</tr></table>"
+        if tag == "p" and self._chance(0.03):
+            return f"<p>{self._link()}</p>"
         if tag == "p" and self._chance(0.2):
             return f"<p>{self._text(50)} {self._link()} {self._text(50)}</p>"
-        return self._leaf(tag, 10 if tag.startswith("h") else 150)
+        return self._leaf(tag, 10 if tag.startswith("h") else 4 if self._chance(0.15) else 150)
 
     def _clutter(self, chance: float, *kinds: str) -> str:
         chosen = [kind for kind in kinds if self._chance(chance)]
         return "".join(self._marked(CLUTTER_MARKS[kind], self._filling(kind)) for kind in chosen)
 
     def _filling(self, kind: str) -> str:
+        if self._chance(0.08):
+            # Only its markup and its place tell such clutter from an article.
+            return self._several(self._passage)
         title = self._leaf(self.random.choice(["h2", "h3", "h4"]), 4) * self._chance(0.5)
         prose = self._leaf("p", 40) if self._chance(0.5) else self._text(30)
         links = self._several(self._link)
@@ -95,7 +100,8 @@ class PageComposer:
         if kind in ("menu", "links"):
             return links
         if kind == "comments":
-            return title + self._several(self._comment)
+            tag, signed = self.random.choice(["div", "li", "article", ""]), self._chance(0.5)
+            return title + self._several(lambda: self._comment(tag, signed), chance_of_many=0.04)
         if kind in ("form", "consent", "notice"):
             controls = self._leaf("label", 4) * (kind == "form") + self._leaf("button", 2)
             return prose + controls * self._chance(0.7)
@@ -103,9 +109,9 @@ class PageComposer:
             return prose + self._link() * self._chance(0.3)
         return title * (kind == "sidebar") + self.random.choice([prose, links, prose + links])
 
-    def _comment(self) -> str:
-        tag = self.random.choice(["div", "div", "li", "article"])
-        return f"<{tag}>{self._leaf('div', 3) * self._chance(0.6)}{self._leaf('p', 80)}</{tag}>"
+    def _comment(self, tag: str, signed: bool) -> str:
+        body = self._leaf("div", 3) * signed + self._leaf("p", 80)
+        return f"<{tag}>{body}</{tag}>" if tag else body
 
     def _marked(self, marks: Sequence[str], content: str) -> str:
         mark = marks[0] if self._chance(0.2) else self.random.choice(marks)
@@ -114,8 +120,13 @@ class PageComposer:
         tag = self.random.choice(["div", "div", "div", "section"] + ["p"] * ("<" not in content))
         return f'<{tag} class="{mark[1:]}">{content}</{tag}>'
 
-    def _several(self, make) -> str:
-        return " ".join(make() for _ in range(self.random.randint(1, 5)))
+    def _several(self, make: Callable[[], str], chance_of_many: float = 0.005) -> str:
+        n_parts = self._run_length(self.random.randint(1, 5), chance_of_many)
+        return " ".join(make() for _ in range(n_parts))
+
+    def _run_length(self, usual: int, chance_of_many: float) -> int:
+        """Now and then a long run, without which the labeller's state would drift in one."""
+        return round(2 ** self.random.uniform(4, 8)) if self._chance(chance_of_many) else usual
 
     def _link(self) -> str:
         return f'<a href="/">{self._text(5)}</a>'

@@ -9,7 +9,7 @@ import pytest
 from shelfcast.llm import block_labeller
 from shelfcast.llm.html_blocks import split_blocks
 from shelfcast.llm.html_examples import MARKS, PageComposer, labels_from_markup
-from shelfcast.llm.html_extraction import extract_main_text, train_labeller
+from shelfcast.llm.html_extraction import articles, extract_main_text, train_labeller
 from shelfcast.llm.queries import page_texts
 from tests.llm.corpus import Writer, with_clashing_columns
 
@@ -96,6 +96,23 @@ def test_articles_of_odd_rows(spark, labeller):
     assert texts == [ARTICLE, ARTICLE, "\n".join(lines), "", "", ""]
 
 
+@pytest.mark.parametrize(
+    ("layout", "tag"),
+    [
+        ("{article}<section class=comments>{clutter}</section>", "<p>"),
+        ("<main>{article}<div id=comments>{clutter}</div></main>", "<p>"),
+        ("<aside>{clutter}</aside>{article}", "<p>"),
+        ("<nav><ul>{clutter}</ul></nav>{article}", "<li>"),
+    ],
+    ids=["comments", "comments_in_main", "sidebar", "menu"],
+)
+def test_thousands_of_clutter_blocks_in_a_row_stay_out(labeller, layout, tag):
+    writer = Writer()
+    body, clutter = writer.text(30), "".join(tag + writer.text(1 + n % 40) for n in range(2000))
+    page = layout.format(article=f"<article><h1>High water</h1><p>{body}</article>", clutter=clutter)
+    assert articles([page], labeller) == [f"High water\n{body}"]
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "html string")).collect() == []
 
