@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import GOLDEN
 from shelfcast.llm.frames import store, store_only_result, text_or_empty
 from shelfcast.llm.hash_tables import Fetch, look_up
 from shelfcast.llm.kneser_ney import (
@@ -23,7 +24,7 @@ from shelfcast.llm.kneser_ney import (
     language_code,
     log_perplexities,
 )
-from shelfcast.llm.words import WHITE_SPACE, hash_windows, hash_words
+from shelfcast.llm.words import WHITE_SPACE, Hashes, hash_windows, hash_words
 from shelfcast.operators.distribution import broadcast_if_small
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -35,6 +36,9 @@ _BYTES_PER_ROW = 64
 _UNCOUNTED = WHITE_SPACE + bytes(range(0x80, 0xC0))
 # The upper quartile of a normal distribution, in standard deviations.
 _QUARTILE = 0.6745
+# Near copies are recognised by so many min-hashes of their shingles of so many words.
+_MIN_HASHES = 16
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,8 @@ class QualityRules:
     ``lower_deviations`` below; more if it is shorter than usual, since a mean over fewer tokens
     varies more. A text is likely also for having many copies, which is no fault of its own, so the
     lower band rejects only if the unigram perplexity is under it too. A language with fewer than
-    ``min_documents`` distinct texts has no bands.
+    ``min_documents`` texts has no bands. Exact and near copies weigh as one text, both in that
+    number and in the bands.
     """
 
     min_words: int = 20
@@ -90,6 +95,7 @@ def _row_key() -> Column:
 
 def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, score = F.col("n_words"), F.col("log_perplexity")
+    uncopied = F.col("unigram_log_perplexity")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     scored = store_only_result(docs.sparkSession, lambda: _score(docs, rules))
     scored = scored.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
@@ -97,14 +103,13 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     # Exact quantiles keep a count per distinct value; rounding bounds how many there can be.
     quartiles = F.percentile(F.round(score, 3), [0.5, 0.75])
     usual = store(
-        scored.where(~F.col("base_failed") & score.isNotNull())
-        .select("language", "doc.version", "n_tokens", score)
-        .distinct()
+        _without_copies(scored.where(~F.col("base_failed") & score.isNotNull()))
         .groupBy("language")
         .agg(
             F.count("*").alias("n_documents"),
             quartiles[0].alias("median"),
             ((quartiles[1] - quartiles[0] + 0.001) / _QUARTILE).alias("deviation"),
+            F.median(F.round(uncopied, 3)).alias("uncopied_median"),
             F.median("n_tokens").alias("usual_tokens"),
         )
         .where(F.col("n_documents") >= rules.min_documents)
@@ -112,7 +117,9 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     widening = F.sqrt(F.greatest(F.try_divide("usual_tokens", "n_tokens"), F.lit(1)))
     lower = F.col("median") - rules.lower_deviations * F.col("deviation") * widening
     upper = F.col("median") + rules.upper_deviations * F.col("deviation") * widening
-    inside = (score <= upper) & (F.greatest(score, "unigram_log_perplexity") >= lower)
+    # A large group of copies moves the two scores apart, so each is measured from its own median.
+    spared = uncopied - F.col("uncopied_median") >= lower - F.col("median")
+    inside = (score <= upper) & ((score >= lower) | spared)
     return scored.join(broadcast_if_small(usual), "language", "left").withColumns(
         {
             "kept": ~F.col("base_failed") & score.isNotNull() & F.coalesce(inside, F.lit(True)),
@@ -124,6 +131,24 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def _without_copies(scored: DataFrame) -> DataFrame:
+    """The ``language``, ``n_tokens`` and log perplexities of one text per group of near copies.
+
+    Each min-hash goes to the first text that has it, and a text stays if it gets most of its own.
+    A single min-hash would not do: every copy whose edit happens to hold the least shingle would
+    count by itself, and a large group has hundreds of those.
+    """
+    figures = ["n_tokens", "log_perplexity", "unigram_log_perplexity"]
+    return (
+        scored.select("language", "doc.version", *figures, F.explode("min_hashes").alias("hash"))
+        .groupBy("language", "hash")
+        .agg(*(F.min_by(name, "version").alias(name) for name in ["version", *figures]))
+        .groupBy("language", "version", *figures)
+        .count()
+        .where(2 * F.col("count") > _MIN_HASHES)
+    )
+
+
 def _score(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The measures and perplexities of every row.
 
@@ -145,7 +170,7 @@ def _score(docs: DataFrame, rules: QualityRules) -> DataFrame:
         model.tables,
         partial(keys_to_score, order=rules.order),
         partial(_score_block, rules=rules),
-        "doc struct<id: long, version: long>, lang string, language int,"
+        "doc struct<id: long, version: long>, lang string, language int, min_hashes array<long>,"
         f" {measures}, n_tokens long, log_perplexity double, unigram_log_perplexity double",
         deal_by=F.col("doc"),
         n_bytes=n_bytes,
@@ -164,6 +189,7 @@ def _score_block(block: pa.Table, fetch: Fetch, rules: QualityRules) -> pa.Table
             "doc": block["doc"].cast(pa.struct({"id": pa.int64(), "version": pa.int64()})),
             "lang": block["lang"],
             "language": block["language"],
+            "min_hashes": _min_hashes(words),
             "n_words": words.lengths,
             "word_chars": [len(text.translate(None, _UNCOUNTED)) for text in contents],
             "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in contents],
@@ -179,6 +205,16 @@ def _score_block(block: pa.Table, fetch: Fetch, rules: QualityRules) -> pa.Table
     )
 
 
+def _min_hashes(words: Hashes) -> pa.Array:
+    """Per text, its least shingle under each of several permutations of the hashes."""
+    shingles, bounds = hash_windows(words, _SHINGLE_WORDS, pad=True)
+    least = []
+    for _ in range(_MIN_HASHES):
+        shingles *= GOLDEN
+        least.append(np.minimum.reduceat(shingles, bounds[:-1]))
+    return pa.array(np.stack(least, axis=1).view(np.int64).tolist(), pa.list_(pa.int64()))
+
+
 def _count_duplicate_lines(content: bytes) -> int:
     lines = [line for line in content.split(b"\n") if line and not line.isspace()]
     return len(lines) - len(set(lines))

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from statistics import quantiles
 
 import pytest
 
@@ -109,6 +110,24 @@ def test_junk_goes_and_prose_stays_among_odd_rows(spark):
     assert Counter(row.text for row in kept.collect()) == Counter(prose)
 
 
+@pytest.mark.parametrize("crowded", ["en", "de"])
+def test_a_third_of_the_rows_being_near_copies_leaves_the_bands_working(spark, crowded):
+    writers, sizes = {"en": Writer(), "de": Writer(lang="de")}, {"en": 900, "de": 100}
+    prose = [(writers[lang].text(200), lang) for lang in sizes for _ in range(sizes[lang])]
+    # The junk and the edits of the copies are made up for the test.
+    junk = [(writers[lang].text(200).replace(" ", " | ", 40), lang) for lang in sizes]
+    original = writers[crowded].text(200)
+    copies = [(writers[crowded].edit(original, 1 + n % 8), crowded) for n in range(500)]
+    texts, langs = zip(*prose, *junk, *copies)
+
+    rows = assess_quality(documents(spark, texts, langs=langs)).orderBy("doc_id").collect()
+    assert [row.kept for row in rows] == [True] * 1000 + [False] * 2 + [True] * 500
+    ordinary = [row for row in rows[:1000] if row.lang == crowded]
+    _, median, upper = quantiles(math.log(row.perplexity) for row in ordinary)
+    reach = QualityRules().upper_deviations * (upper - median) / 0.6745
+    assert math.log(ordinary[0].upper_band) - median == pytest.approx(reach, rel=0.15)
+
+
 def test_rows_under_one_id_do_not_meet_in_one_block(spark, monkeypatch):
     def keys_of_small_block(block, order):
         if len(block) > 100:
