@@ -72,12 +72,15 @@ class Scores(NamedTuple):
     """Per text, its tokens and the mean negative log probability of them and of its end.
 
     The second is by the unigrams alone. These count in how many contexts a word occurs, and not how
-    often, so copies of a text do not make it any likelier.
+    often, so copies of a text do not make it any likelier. The third is like the second, but lets
+    the whole model predict the n-grams that the text itself has more than once. It thus falls with
+    stuffing and stuttering, and hardly with being copied.
     """
 
     n_tokens: np.ndarray
     log_perplexity: np.ndarray
     unigram_log_perplexity: np.ndarray
+    own_log_perplexity: np.ndarray
 
 
 def language_code() -> Column:
@@ -116,13 +119,14 @@ def log_perplexities(block: pa.Table, fetch: Fetch, order: int) -> Scores:
     constants = numbers(pc.list_flatten(block["constants"])).reshape(len(block), -1)
     by_length = constants[:, :-1].reshape(len(block), order, -1)
 
-    count = np.maximum(fetch(order - 1, tokens.keys[-1])[at, 0], 1).astype(float)
+    keys = tokens.keys
+    count = np.maximum(fetch(order - 1, keys[-1])[at, 0], 1).astype(float)
     own = np.ones(len(at))
     probability, left_over = np.zeros(len(at)), np.ones(len(at))
     for length in range(order, 0, -1):
         discounts = np.pad(by_length[:, length - 1, 2:], ((0, 0), (1, 0)))
         if length > 1:
-            shorter = fetch(length - 2, tokens.keys[length - 2])
+            shorter = fetch(length - 2, keys[length - 2])
             total = shorter[at - 1, 1] - own
             reserved = sum(shorter[at - 1, 1 + n] * discounts[:, n][doc] for n in (1, 2, 3))
         else:
@@ -142,10 +146,13 @@ def log_perplexities(block: pa.Table, fetch: Fetch, order: int) -> Scores:
         known = np.bincount(doc, np.log(probabilities))
         return (tokens.n_unknown * UNKNOWN_WORD_COST - known) / (n_tokens + 1)
 
+    whole, unigram = probability + left_over * uniform, direct + backing_off * uniform
+    repeated = _occurs_again(keys[-1][at] + doc.astype(np.uint64) * GOLDEN)
     return Scores(
         n_tokens,
-        mean_surprise(probability + left_over * uniform),
-        mean_surprise(direct + backing_off * uniform),
+        mean_surprise(whole),
+        mean_surprise(unigram),
+        mean_surprise(np.maximum(unigram, whole * repeated)),
     )
 
 
@@ -186,6 +193,15 @@ def _keys(languages: np.ndarray, columns: list[np.ndarray] | np.ndarray) -> np.n
     return reduce(lambda keys, words: mix(keys + words), columns, languages.astype("u8") * GOLDEN)
 
 
+def _occurs_again(keys: np.ndarray) -> np.ndarray:
+    """Mark every key that is not the only one of its value."""
+    order = np.argsort(keys)
+    pairs = np.flatnonzero(np.diff(keys[order]) == 0)
+    marks = np.zeros(len(keys), bool)
+    marks[order[pairs]] = marks[order[pairs + 1]] = True
+    return marks
+
+
 def _add_up(grams: _Grams, keys: np.ndarray | None = None) -> tuple[np.ndarray, _Grams]:
     """The distinct n-grams in the order of their keys, with their values summed."""
     keys = _keys(grams.languages, grams.words.T) if keys is None else keys

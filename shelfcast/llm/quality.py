@@ -50,8 +50,9 @@ class QualityRules:
     ``upper_deviations`` robust standard deviations above its language's median and
     ``lower_deviations`` below; more if it is shorter than usual, since a mean over fewer tokens
     varies more. A text is likely also for having many copies, which is no fault of its own, so the
-    lower band rejects only if the unigram perplexity is under it too. A language with fewer than
-    ``min_documents`` texts has no bands. Exact and near copies weigh as one text, both in that
+    lower band spares it if its ``own_perplexity`` is not as far below the usual one. That is what
+    it owes to its choice of words and to the n-grams that it repeats itself. A language with fewer
+    than ``min_documents`` texts has no bands. Exact and near copies weigh as one text, both in that
     number and in the bands.
     """
 
@@ -70,13 +71,14 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     The columns are ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words``,
     ``base_failed`` (too short or too repetitive), ``kept``, ``lang``, ``perplexity``,
-    ``unigram_perplexity``, ``lower_band`` and ``upper_band``. A perplexity on a band is inside it.
+    ``unigram_perplexity``, ``lower_band``, ``upper_band`` and ``own_perplexity``. A perplexity on a
+    band is inside it.
 
     A null text has no words, and so is rejected. A text without tokens has a null perplexity and is
     rejected too. A null ``lang`` is a language of its own. A null ``doc_id`` stays null. Repeated
     rows are counted each time and get the same verdict.
     """
-    scores = ["perplexity", "unigram_perplexity", "lower_band", "upper_band"]
+    scores = ["perplexity", "unigram_perplexity", "lower_band", "upper_band", "own_perplexity"]
     return _assess(docs, rules).select("doc_id", *MEASURES, "base_failed", "kept", "lang", *scores)
 
 
@@ -95,7 +97,7 @@ def _row_key() -> Column:
 
 def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, score = F.col("n_words"), F.col("log_perplexity")
-    uncopied = F.col("unigram_log_perplexity")
+    uncopied = F.col("own_log_perplexity")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     scored = store_only_result(docs.sparkSession, lambda: _score(docs, rules))
     scored = scored.withColumn("base_failed", (n_words < rules.min_words) | too_repetitive)
@@ -125,6 +127,7 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
             "kept": ~F.col("base_failed") & score.isNotNull() & F.coalesce(inside, F.lit(True)),
             "perplexity": F.exp(score),
             "unigram_perplexity": F.exp("unigram_log_perplexity"),
+            "own_perplexity": F.exp("own_log_perplexity"),
             "lower_band": F.exp(lower),
             "upper_band": F.exp(upper),
         }
@@ -138,7 +141,7 @@ def _without_copies(scored: DataFrame) -> DataFrame:
     A single min-hash would not do: every copy whose edit happens to hold the least shingle would
     count by itself, and a large group has hundreds of those.
     """
-    figures = ["n_tokens", "log_perplexity", "unigram_log_perplexity"]
+    figures = ["n_tokens", "log_perplexity", "own_log_perplexity"]
     return (
         scored.select("language", "doc.version", *figures, F.explode("min_hashes").alias("hash"))
         .groupBy("language", "hash")
@@ -171,7 +174,8 @@ def _score(docs: DataFrame, rules: QualityRules) -> DataFrame:
         partial(keys_to_score, order=rules.order),
         partial(_score_block, rules=rules),
         "doc struct<id: long, version: long>, lang string, language int, min_hashes array<long>,"
-        f" {measures}, n_tokens long, log_perplexity double, unigram_log_perplexity double",
+        f" {measures}, n_tokens long, log_perplexity double, unigram_log_perplexity double,"
+        " own_log_perplexity double",
         deal_by=F.col("doc"),
         n_bytes=n_bytes,
         max_waves=_SCORING_WAVES,
@@ -201,6 +205,7 @@ def _score_block(block: pa.Table, fetch: Fetch, rules: QualityRules) -> pa.Table
             "n_tokens": scores.n_tokens,
             "log_perplexity": pa.array(scores.log_perplexity, mask=scores.n_tokens == 0),
             "unigram_log_perplexity": scores.unigram_log_perplexity,
+            "own_log_perplexity": scores.own_log_perplexity,
         }
     )
 

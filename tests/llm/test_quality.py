@@ -128,6 +128,22 @@ def test_a_third_of_the_rows_being_near_copies_leaves_the_bands_working(spark, c
     assert math.log(ordinary[0].upper_band) - median == pytest.approx(reach, rel=0.15)
 
 
+def test_the_lower_band_rejects_stuffing_and_spares_copied_prose(spark):
+    writer = Writer()
+    original = writer.text(200)
+    copied = [writer.text(200)] * 50 + [writer.edit(original, 2) for _ in range(50)]
+    # The stuffed and stuttering texts are made up for the test.
+    keywords = [writer.vocabulary[n : n + 8] for n in (500, 600, 700, 700, 700)]
+    junk = [" ".join(writer.random.choices(words, k=300)) for words in keywords]
+    junk += [junk[0]] * 20 + [" ".join(f"{word} " * 7 for word in writer.vocabulary[900:930])]
+    texts = junk + copied + [writer.text(200) for _ in range(300)]
+
+    rows = assess_quality(documents(spark, texts)).orderBy("doc_id").collect()
+    assert not any(row.base_failed for row in rows)
+    assert all(row.perplexity < row.lower_band for row in rows[: len(junk + copied)])
+    assert [row.kept for row in rows] == [text not in junk for text in texts]
+
+
 def test_rows_under_one_id_do_not_meet_in_one_block(spark, monkeypatch):
     def keys_of_small_block(block, order):
         if len(block) > 100:
