@@ -144,6 +144,16 @@ def test_the_lower_band_rejects_stuffing_and_spares_copied_prose(spark):
     assert [row.kept for row in rows] == [text not in junk for text in texts]
 
 
+def test_the_upper_band_rejects_another_language_and_spares_a_quotation(spark):
+    writer, foreign = Writer(), Writer(lang="de")
+    prose = [writer.text(200) for _ in range(300)] + [f"{writer.text(190)} {foreign.text(10)}"]
+    # These texts are made up for the test and filed under the wrong language.
+    misfiled = [foreign.text(n_words) for n_words in (20, 22, 24, 200)]
+    rows = assess_quality(documents(spark, prose + misfiled)).orderBy("doc_id").collect()
+    assert not any(row.base_failed or row.n_symbols for row in rows)
+    assert [row.kept for row in rows] == [True] * len(prose) + [False] * len(misfiled)
+
+
 def test_rows_under_one_id_do_not_meet_in_one_block(spark, monkeypatch):
     def keys_of_small_block(block, order):
         if len(block) > 100:
