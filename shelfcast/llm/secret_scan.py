@@ -6,6 +6,9 @@ encoding and length class, from all tokens of the corpus. The p-values of real k
 those that pass comfortably tell how many keys there are (Storey, 2002), and any surplus above a
 lower bar is false discoveries. The bar is the lowest that keeps their share within the given rate.
 
+A key may also follow a prefix or lie in a path, so where a token does not pass as a whole, its
+parts are tested. They have bars of their own, lest the many paths raise those of the bare keys.
+
 The texts are read twice and never shuffled.
 """
 
@@ -40,15 +43,20 @@ PLACEHOLDER = "[REDACTED]"
 # The least combined p-values that may be asked of a token. Only keys are taken to reach the last.
 BARS = (0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 # The token lengths at which a new class starts.
-LENGTH_CLASSES = (24, 32, 48, 64, 128, 256)
-
-_LEAST_SYMBOLS = 20
-_TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
-_WORTH_A_LOOK = "(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{20}"
+LENGTH_CLASSES = (20, 24, 32, 48, 64, 128, 256)
+
+_LEAST_SYMBOLS = 16
+# Shorter numbers are ids, times and card numbers, whose digits look as random as those of a key.
+_LEAST_DIGITS = 20
+_TOKEN = re.compile("[A-Za-z0-9+/_-]{16,}={0,2}")
+# A key holds either pair of signs or neither, and the others set it off from the rest of its token.
+_PARTS = [re.compile(f"[A-Za-z0-9{signs}]{{16,}}={{0,2}}") for signs in ("_-", "+/", "")]
+_LEADING_WORDS = re.compile("(?:[a-z]{3,}[/_-])*")
+_WORTH_A_LOOK = "(?i:password|passwd|secret|token|api_?key)|[A-Za-z0-9+/_-]{16}"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 Span = tuple[str, int, int]
-Stratum = tuple[str, int]
+Stratum = tuple[str, int, bool]
 
 
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -83,7 +91,9 @@ def redact_secrets(
 
 
 def randomness_bars(docs: DataFrame, false_discovery_rate: float) -> dict[Stratum, float]:
-    """The p-value that a token must reach, for each encoding and length class in the corpus."""
+    """The p-value that a token must reach, by encoding, length class and whether it is a part."""
+    cell = ["encoding", "length_class", "is_part", "n_bars"]
+    schema = "encoding string, length_class long, is_part boolean, n_bars long, n_tokens long"
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(
@@ -94,20 +104,20 @@ def randomness_bars(docs: DataFrame, false_discovery_rate: float) -> dict[Stratu
         )
         if counts:
             columns = [*map(list, zip(*counts)), list(counts.values())]
-            yield pa.record_batch(columns, ["encoding", "length_class", "n_bars", "n_tokens"])
+            yield pa.record_batch(columns, [*cell, "n_tokens"])
 
     # The number of cells is fixed by the encodings, the length classes and the bars.
     cells = (
         docs.select("text")
-        .mapInArrow(tally, "encoding string, length_class long, n_bars long, n_tokens long")
-        .groupBy("encoding", "length_class", "n_bars")
+        .mapInArrow(tally, schema)
+        .groupBy(*cell)
         .sum("n_tokens")
         .collect()
     )
     n_passing = defaultdict(lambda: [0] * len(BARS))
-    for encoding, length_class, n_bars, n_tokens in cells:
+    for encoding, length_class, is_part, n_bars, n_tokens in cells:
         for place in range(n_bars):
-            n_passing[encoding, length_class][place] += n_tokens
+            n_passing[encoding, length_class, is_part][place] += n_tokens
     return {key: lowest_bar(counts, false_discovery_rate) for key, counts in n_passing.items()}
 
 
@@ -129,12 +139,12 @@ def find_secrets(text: str, bars: Mapping[Stratum, float]) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    known = {span[1:] for span in spans}
-    spans += [
-        (RANDOM, *place)
-        for place, stratum, p_value in _tested_tokens(text)
-        if p_value >= bars.get(stratum, BARS[-1]) and place not in known
-    ]
+    known, done = {span[1:] for span in spans}, 0
+    for (start, end), stratum, p_value in _tested_tokens(text):
+        if p_value >= bars.get(stratum, BARS[-1]) and end > done:
+            done = end
+            if (start, end) not in known:
+                spans.append((RANDOM, start, end))
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -156,12 +166,28 @@ def _worth_a_look(texts: pa.Array) -> Iterator[tuple[int, str]]:
 
 
 def _tested_tokens(text: str) -> Iterator[tuple[tuple[int, int], Stratum, float]]:
-    for match in _TOKEN.finditer(text):
-        encoding, symbols = infer_encoding(match[0]) or ("", "")
-        # Dashes may make up most of a token, and a few symbols cannot fail any test.
-        if len(symbols) >= _LEAST_SYMBOLS:
-            stratum = encoding, bisect_right(LENGTH_CLASSES, len(symbols))
-            yield match.span(), stratum, combine(battery(symbols, ENCODINGS[encoding]))
+    """Every token and, unless it reaches the highest bar, its parts after it."""
+    for token in _TOKEN.finditer(text):
+        for start, end in _whole_and_parts(token):
+            encoding, symbols = infer_encoding(text[start:end]) or ("", "")
+            # Dashes may make up most of a token, and a few symbols cannot fail any test.
+            if len(symbols) >= (_LEAST_DIGITS if encoding == "decimal" else _LEAST_SYMBOLS):
+                is_part = (start, end) != token.span()
+                stratum = encoding, bisect_right(LENGTH_CLASSES, len(symbols)), is_part
+                p_value = combine(battery(symbols, ENCODINGS[encoding]))
+                yield (start, end), stratum, p_value
+                if p_value >= BARS[-1] and not is_part:
+                    break
+
+
+def _whole_and_parts(token: re.Match) -> list[tuple[int, int]]:
+    """The places in a token where a key may lie, each before those that it encloses."""
+    places = {token.span()}
+    for pattern in _PARTS:
+        for part in pattern.finditer(token.string, *token.span()):
+            before, after = (_LEADING_WORDS.match(part[0][::step]).end() for step in (1, -1))
+            places.add((part.start() + before, part.end() - after))
+    return sorted(places, key=lambda place: (place[0], -place[1]))
 
 
 def _redact(text: str, spans: Sequence[Span], placeholder: str) -> str:

@@ -89,6 +89,30 @@ def test_keys_are_redacted_and_everything_else_stays(spark):
     assert [row.text for row in rows[300:]] == [f'{book} token = "[REDACTED]"', *clean]
 
 
+def test_short_keys_and_keys_within_longer_tokens_are_redacted(spark):
+    # The addresses, keys and order numbers are made up for the test.
+    forms = [
+        ("https://example.com/web-hooks/{}", "base62", 32),
+        ("https://example.com/web-hooks/{}/send_now", "base64url", 44),
+        ("key-{}", "base36", 32),
+        ("key_{}", "hex_upper", 32),
+        ("use {} here", "base62", 16),
+    ]
+    chance = random.Random(0)
+    texts = [
+        form.format("".join(chance.choices(ENCODINGS[encoding], k=length)))
+        for form, encoding, length in forms
+        for _ in range(200)
+    ]
+    clean = [*ORDINARY, "Responsibilities", "https://example.com/web-hooks/getting_started"] * 20
+    clean += [f"order {chance.randrange(10**15, 10**19)}" for _ in range(20)]
+    rows = redact_secrets(documents(spark, texts + clean)).orderBy("doc_id").collect()
+    for place, (form, _, _) in enumerate(forms):
+        results = [row.text for row in rows[200 * place : 200 * (place + 1)]]
+        assert results.count(form.format("[REDACTED]")) >= 0.97 * 200
+    assert [row.text for row in rows[len(texts) :]] == clean
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = documents(spark, ["secret=hunter22"] * 2 + [None], ids=[1, 1, None])
     rows = scan_secrets(with_clashing_columns(docs, "secrets", "encoding")).collect()
