@@ -130,7 +130,7 @@ def test_query_digests_the_pattern_matches(spark, medium_folder):
     rows = {row.doc_id: row for row in document_secrets(spark, medium_folder).collect()}
     for doc in spark.read.parquet(f"{medium_folder}/documents.parquet").collect():
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, doc.text or "")
             if len(match[group]) >= least
@@ -139,3 +139,17 @@ def test_query_digests_the_pattern_matches(spark, medium_folder):
         assert row[1:4] == tuple(sum(span[1] == place for span in spans) for place in range(3))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        "😀 'API_Key' : 'abc.def'": "assign:3:22",
+        "passwd=" + "0" * 24: "assign:0:31,hex:7:31",
+        "password=short": "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
