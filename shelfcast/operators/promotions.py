@@ -17,7 +17,9 @@ def promotion_uplift(
     ``promotions`` is a promotion calendar; those of series that ``wide`` lacks are left out. A
     series' promotions join it while it is one row, so its days are summed without being shuffled.
     """
-    dated = materialize(_with_start_dates(promotions.join(wide, SERIES, "left_semi"), calendar))
+    # Both sides of these joins grow with the series, and Spark underrates their size.
+    known = promotions.join(wide.select(*SERIES).hint("merge"), SERIES, "left_semi")
+    dated = materialize(_with_start_dates(known, calendar))
     spells = F.collect_list(F.struct("first_week", "last_week", "start_date")).alias("spells")
     days = join_calendar(unpivot_with(wide, dated.groupBy(*SERIES).agg(spells)), calendar)
 
@@ -46,7 +48,7 @@ def promotion_uplift(
     uplift = (promo_units / promo_days) / (base_units / base_days)
     return (
         dated.drop("n_weeks")
-        .join(totals, [*SERIES, "first_week"], "left")
+        .join(totals.hint("merge"), [*SERIES, "first_week"], "left")
         .fillna(0, list(sums))
         .withColumn("uplift", F.when((promo_days > 0) & (base_units > 0), uplift))
     )

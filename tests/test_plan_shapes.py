@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators import raw_tables
+from shelfcast.operators import promotions, raw_tables
 from shelfcast.operators.distribution import broadcast_if_small, join_to_series
 from shelfcast.plans.ingest import RAW_TABLES
 from shelfcast.queries import exploration, features, forecasting
@@ -67,3 +67,9 @@ def test_the_series_of_a_staple_item_are_joined_by_many_tasks(large):
 def test_daily_rows_are_not_shuffled_while_the_panel_is_built(spark, awkward_folder):
     panel = raw_tables.PanelSource(*(load(spark, awkward_folder, t) for t in RAW_TABLES)).rows()
     assert "Exchange hashpartitioning" not in plan_of(panel)
+
+
+def test_uplift_broadcasts_no_table_that_grows_with_the_series(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(promotions, "materialize", lambda rows: rows)
+    plan = plan_of(exploration.promotion_uplift(spark, awkward_folder))
+    assert set(re.findall(r"(\w+Join) \[store_id", plan)) == {"SortMergeJoin"}
