@@ -6,13 +6,16 @@ import numpy as np
 import pytest
 
 from shelfcast.columns import ROW_KEY
+from shelfcast.feature_names import HISTORY_FEATURES
+from shelfcast.operators.features import feature_matrix
 from shelfcast.plans import research
 from shelfcast.plans.resume import run_once
 from shelfcast.queries.exploration_sql import PRICE_TREND, WEEKDAY_SEASONALITY
 from shelfcast.queries.modelling_sql import RUN_RESEARCH_STAGES
 from shelfcast.queries.periods import TRAINING_END
 from shelfcast.sources.schemas import PANEL
-from tests.support import assert_same_rows, day, run_sql, save, series_rows
+from shelfcast.workspace import materialize
+from tests.support import assert_same_rows, day, frame, run_sql, save, series_rows
 
 
 def test_work_is_repeated_only_when_something_it_depends_on_changed(spark, tmp_path):
@@ -85,3 +88,18 @@ def test_models_are_tried_on_saved_features_and_the_targets_that_have_them(spark
     one = research.try_models(spark, x, y, "S", "long").toPandas()
     assert sorted(one["date"]) == [day(number) for number in range(190, 290)]
     assert (one["sales"] - one["prediction"]).abs().max() <= 1 and one["cv_mae"].max() < 0.01
+
+
+def test_the_research_matrix_stores_its_lags_and_derives_the_other_features(spark, monkeypatch):
+    stored = set()
+
+    def watched(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(research, "materialize", watched)
+    cleaned = frame(spark, series_rows([*range(20), None, *[0] * 18, -1, 7, 3]))
+    columns = [*ROW_KEY, "sales", *HISTORY_FEATURES]
+    matrix = research.research_matrix(cleaned)
+    assert_same_rows(matrix.select(*columns), feature_matrix(cleaned).select(*columns))
+    assert "sales_lag_15" in stored and "sales_mm_15" not in stored
