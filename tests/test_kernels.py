@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.kernels import neighbours
+from shelfcast.kernels import boosting, neighbours
 from shelfcast.kernels.boosting import fit_boosted_trees
 from shelfcast.kernels.forest import LEAF, Forest, Nodes
 from shelfcast.kernels.shuffling import shuffled_predictions
@@ -73,6 +73,19 @@ def test_constant_sales_are_predicted_exactly(n_rows):
     assert set(Forest.of(*fit_boosted_trees(x, np.full(n_rows, 7.0))).predict(x)) == {7.0}
 
 
+def test_fits_share_their_split_tables_without_affecting_each_other():
+    random = np.random.default_rng(1)
+    x, y = random.normal(size=(300, 4)), random.normal(size=300)
+    boosting._balance.cache_clear()
+    _, first = fit_boosted_trees(x, y, n_trees=5)
+    fit_boosted_trees(x, y, n_trees=5, min_leaf_rows=7, l2=0.5)
+    n_computed = boosting._balance.cache_info().misses
+
+    _, again = fit_boosted_trees(x, y, n_trees=5)
+    assert boosting._balance.cache_info().misses == n_computed
+    np.testing.assert_array_equal(again, first)
+
+
 def test_a_tree_with_a_missing_child_is_refused():
     nodes = Nodes(*map(np.array, ([0, 0], [1, 2], [0, LEAF], [1.0, 0.0], [0.0, 1.0])))
     with pytest.raises(ValueError, match="children"):
