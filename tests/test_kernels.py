@@ -113,6 +113,20 @@ def test_mutual_information_of_gaussians(correlation, monkeypatch):
     assert estimate == pytest.approx(noisy_mutual_information(x, y, n_draws=1), abs=1e-4)
 
 
+def test_one_search_gives_every_column_the_estimate_that_it_has_alone(monkeypatch):
+    random = np.random.default_rng(7)
+    y = random.poisson(6, 400).astype(float)
+    blank = [np.ones(400), np.where(y > 9, np.inf, y)]
+    varying = [y, y > 5, np.arange(400) == 3, random.poisson(y), y + random.normal(size=400)]
+    x = np.column_stack([*varying, *blank, *varying[::-1]])
+    alone = [neighbours.mutual_information(column, y) for column in x.T]
+
+    grids, grid = [], neighbours.Grid
+    monkeypatch.setattr(neighbours, "Grid", lambda *cells: grids.append(cells) or grid(*cells))
+    assert neighbours.mutual_information_by_column(x, y).tolist() == alone
+    assert len(grids) == 1
+
+
 def test_mutual_information_ignores_offset_and_scale():
     random = np.random.default_rng(6)
     x = random.integers(0, 200, 500).astype(float)
