@@ -86,6 +86,20 @@ def test_fits_share_their_split_tables_without_affecting_each_other():
     np.testing.assert_array_equal(again, first)
 
 
+def test_a_fit_sorts_all_its_rows_into_bins_once_and_not_for_every_tree(monkeypatch):
+    random = np.random.default_rng(1)
+    x, y = random.normal(size=(300, 4)), random.normal(size=300)
+    sizes, bincount = [], np.bincount
+
+    def watched(bins, *rest):
+        sizes.append(len(bins))
+        return bincount(bins, *rest)
+
+    monkeypatch.setattr(np, "bincount", watched)
+    _, nodes = fit_boosted_trees(x, y, n_trees=5)
+    assert nodes.tree.max() == 4 and sizes.count(x.size) == 1
+
+
 def test_a_tree_with_a_missing_child_is_refused():
     nodes = Nodes(*map(np.array, ([0, 0], [1, 2], [0, LEAF], [1.0, 0.0], [0.0, 1.0])))
     with pytest.raises(ValueError, match="children"):
