@@ -8,7 +8,7 @@ from shelfcast.kernels import neighbours
 from shelfcast.operators import selection
 from shelfcast.operators.encoding import feature_columns
 from shelfcast.operators.mutual_information import mutual_information
-from shelfcast.operators.pooled_model import PooledSettings, fit_pooled_model
+from shelfcast.operators.pooled_model import PooledSettings, fit_pooled_model, in_fixed_order
 from shelfcast.plans import research
 from shelfcast.queries.periods import TRAINING_END
 from shelfcast.sources.inputs import load
@@ -91,6 +91,17 @@ def test_a_pooled_fit_does_not_depend_on_row_order(matrix, model):
     assert_same_rows(refitted.predict(matrix), model.predict(matrix))
 
 
+def test_rows_are_packed_once_on_disk_and_serve_any_choice_of_features(matrix):
+    chosen = {"promoted": "promoted", "noise": "noise"}
+    expected = fit_pooled_model(matrix, chosen, SMALL_MODEL).predict(matrix)
+    with in_fixed_order(matrix, feature_columns(matrix)) as ordered:
+        assert ordered.columns[3:] == ["sales", "features"]
+        assert ordered.storageLevel.useDisk and not ordered.storageLevel.useMemory
+        fitted = selection.fit_ordered(ordered, chosen, SMALL_MODEL)
+        assert_same_rows(fitted.predict(ordered), expected)
+        assert_same_rows(fitted.predict(matrix), expected)
+
+
 def test_permutation_importance_matches_shuffling_the_whole_table(
     spark, matrix, planted, model, monkeypatch
 ):
