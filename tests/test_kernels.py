@@ -117,6 +117,22 @@ def test_shuffled_predictions_equal_predicting_the_shuffled_matrix():
         np.testing.assert_allclose(shuffled, forest.predict(changed), atol=1e-12)
 
 
+def test_shuffling_follows_only_the_rows_that_change_their_leaf(monkeypatch):
+    x = (np.arange(1000.0) % 10)[:, None]
+    stump = ([0, 0, 0], [1, 2, 3], [0, LEAF, LEAF], [8.0, 0.0, 0.0], [0.0, 0.0, 1.0])
+    forest = Forest.of(0.0, Nodes(*map(np.array, stump)))
+    sizes, descend = [], Forest.descend
+
+    def watched(self, x, rows, starts):
+        sizes.append(len(rows))
+        return descend(self, x, rows, starts)
+
+    monkeypatch.setattr(Forest, "descend", watched)
+    ((_, usual, shuffled),) = shuffled_predictions(forest, x, 1, np.random.default_rng(5))
+    np.testing.assert_array_equal(shuffled, np.random.default_rng(5).permutation(x[:, 0]) > 8)
+    assert sizes == [1000, (usual != shuffled).sum()]
+
+
 @pytest.mark.parametrize("correlation", [0.0, 0.6, 0.9])
 def test_mutual_information_of_gaussians(correlation, monkeypatch):
     monkeypatch.setattr(neighbours, "SEARCH_BUDGET", 50_000)
