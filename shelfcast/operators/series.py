@@ -7,6 +7,7 @@ from shelfcast.columns import SERIES
 from shelfcast.feature_names import STOCK_BREAK_LENGTHS
 from shelfcast.functions.values import series_label
 from shelfcast.functions.windows import along_series, run_id
+from shelfcast.operators.day_blocks import dates_of, day_blocks
 from shelfcast.operators.distribution import join_to_series
 from shelfcast.operators.rows import filter_series
 from shelfcast.workspace import materialize
@@ -36,11 +37,18 @@ def series_history(
 
 def date_gaps(days: DataFrame) -> DataFrame:
     """The missing stretches inside each series, which shift every feature that counts rows."""
-    previous = F.lag("date").over(along_series())
-    gaps = days.select(
+    present = F.col("present")
+    firsts, lasts = (
+        dates_of(present.bitwiseAND(F.bitwise_not(shift(present, 1))))
+        for shift in (F.shiftleft, F.shiftrightunsigned)
+    )
+    stretches = F.inline(F.arrays_zip(firsts, lasts)).alias("first_date", "last_date")
+    unbroken = day_blocks(days).select(*SERIES, stretches)
+    previous = F.lag("last_date").over(along_series("first_date"))
+    gaps = unbroken.select(
         *SERIES,
         F.date_add(previous, 1).alias("gap_start"),
-        F.date_sub("date", 1).alias("gap_end"),
+        F.date_sub("first_date", 1).alias("gap_end"),
     )
     n_days = F.datediff("gap_end", "gap_start") + 1
     return gaps.withColumn("n_days", n_days).where(F.col("n_days") > 0)
