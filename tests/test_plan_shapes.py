@@ -73,3 +73,8 @@ def test_uplift_broadcasts_no_table_that_grows_with_the_series(spark, awkward_fo
     monkeypatch.setattr(promotions, "materialize", lambda rows: rows)
     plan = plan_of(exploration.promotion_uplift(spark, awkward_folder))
     assert set(re.findall(r"(\w+Join) \[store_id", plan)) == {"SortMergeJoin"}
+
+
+def test_price_features_pass_over_the_panel_once_without_a_join(large, awkward_folder):
+    plan = plan_of(features.price_features(large, awkward_folder))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "ReusedExchange" not in plan
