@@ -45,3 +45,7 @@ def test_shuffles_only_ever_widen_and_a_chosen_width_stays(spark):
 
 def test_stock_break_flags_of_a_large_panel_get_more_partitions(spark, large_folder):
     assert shuffle_widths(features.stock_break_flags(spark.newSession(), large_folder)) == {25}
+
+
+def test_rolling_features_of_a_large_panel_get_more_partitions(spark, large_folder):
+    assert shuffle_widths(features.rolling_features(spark.newSession(), large_folder)) == {25}
