@@ -49,3 +49,7 @@ def test_stock_break_flags_of_a_large_panel_get_more_partitions(spark, large_fol
 
 def test_rolling_features_of_a_large_panel_get_more_partitions(spark, large_folder):
     assert shuffle_widths(features.rolling_features(spark.newSession(), large_folder)) == {25}
+
+
+def test_encoding_a_large_panel_gets_more_partitions(spark, large_folder):
+    assert shuffle_widths(features.encode_fit_apply(spark.newSession(), large_folder)) == {25}
