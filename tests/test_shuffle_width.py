@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from shelfcast.queries import features
+from shelfcast.queries import features, ingest
 from shelfcast.session import SHUFFLE_WIDTH, widen_shuffles
-from shelfcast.sources import files
+from shelfcast.sources import files, schemas
 from tests.support import save, series_rows
 from tests.test_plan_shapes import plan_of
 
@@ -53,3 +53,15 @@ def test_rolling_features_of_a_large_panel_get_more_partitions(spark, large_fold
 
 def test_encoding_a_large_panel_gets_more_partitions(spark, large_folder):
     assert shuffle_widths(features.encode_fit_apply(spark.newSession(), large_folder)) == {25}
+
+
+def test_small_reports_do_not_narrow_the_shuffles_of_a_large_panel(spark, tmp_path, monkeypatch):
+    panel = save(tmp_path / "daily_panel.parquet", series_rows([1, 0, 2]))
+    save(tmp_path / "calendar_days.parquet", series_rows([1, 0, 2]), schemas.CALENDAR)
+    reports = [{**row, "report_id": 1} for row in series_rows([5])]
+    save(tmp_path / "sales_feed.parquet", reports, schemas.SALES_REPORTS)
+    monkeypatch.setattr(files, "size_of", lambda _, path: 100 * 2**20 if path == panel else 1)
+    session = spark.newSession()
+    merged = ingest.upsert_panel(session, str(tmp_path))
+    assert sorted(row.sales for row in merged.collect()) == [0, 2, 5]
+    assert session.conf.get(SHUFFLE_WIDTH) == "25"
