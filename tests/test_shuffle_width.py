@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from shelfcast.queries import features, ingest
+from shelfcast.plans import research
+from shelfcast.queries import features, ingest, modelling
 from shelfcast.session import SHUFFLE_WIDTH, widen_shuffles
 from shelfcast.sources import files, schemas
 from tests.support import save, series_rows
@@ -65,3 +66,15 @@ def test_small_reports_do_not_narrow_the_shuffles_of_a_large_panel(spark, tmp_pa
     merged = ingest.upsert_panel(session, str(tmp_path))
     assert sorted(row.sales for row in merged.collect()) == [0, 2, 5]
     assert session.conf.get(SHUFFLE_WIDTH) == "25"
+
+
+def test_research_stages_are_sized_for_the_unpivoted_sales(spark, large_folder, monkeypatch):
+    widths = []
+
+    def note_width(session, *_):
+        widths.append(session.conf.get(SHUFFLE_WIDTH, None))
+
+    monkeypatch.setattr(research, "run_stages", note_width)
+    monkeypatch.setattr(research, "stage_overview", note_width)
+    modelling.run_research_stages(spark.newSession(), large_folder)
+    assert widths == ["100", "100"]
